@@ -27,21 +27,24 @@ def all_set(keys: list[str]) -> Column:
 
 def with_duplicate_count(df: DataFrame, keys: list[str],
                          count_col: str = "cnt_duplicados",
-                         row_id: list[str] | None = None) -> DataFrame:
+                         row_id: list[str] | None = None,
+                         eligible: Column | None = None) -> DataFrame:
     """Attach each row's group size; 0 when any key part is NULL.
 
     Counts are pre-aggregated and joined back on one string key. Rows with a
     NULL key part get a per-row filler key that cannot match, so they spread
     across partitions instead of all hashing to the NULL bucket; adaptive
     execution splits a partition that a hot key still makes too large.
+    Rows outside ``eligible`` are neither counted nor given a count.
     """
     row_id = row_id or ["load_id", "linea"]
     jk = "__dup_key"
     filler = F.concat(F.lit("n"), *[F.coalesce(F.col(c).cast("string"), F.lit("~"))
                                    for c in row_id])
-    keyed = df.withColumn(jk, F.when(all_set(keys), unambiguous_key(
+    counted = all_set(keys) if eligible is None else (all_set(keys) & eligible)
+    keyed = df.withColumn(jk, F.when(counted, unambiguous_key(
         *[F.col(k).cast("string") for k in keys])).otherwise(filler))
-    counts = (df.where(all_set(keys))
+    counts = (df.where(counted)
               .select(unambiguous_key(*[F.col(k).cast("string") for k in keys]).alias(jk))
               .groupBy(jk).agg(F.count(F.lit(1)).alias(count_col)))
     out = keyed.join(counts.hint("shuffle_hash"), jk, "left")

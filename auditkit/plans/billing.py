@@ -160,10 +160,10 @@ def classify_lines(parsed: DataFrame) -> DataFrame:
     return df.withColumns({"field": field, "line_class": cls})
 
 
-def _finish_records(df: DataFrame) -> DataFrame:
+def _finish_records(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     df = type_fields(df, ADJUSTMENT_FIELDS)
     df = with_period(df, "nov_fec_ini_facturacion")
-    return df.select(*FIELD_NAMES, "load_id", "linea", "anio", "mes")
+    return df.select(*FIELD_NAMES, "load_id", "linea", "anio", "mes", *extra)
 
 
 def adjustment_records(staged: DataFrame, load_id: int = 1) -> DataFrame:
@@ -178,6 +178,12 @@ def all_adjustment_records(staged: DataFrame) -> DataFrame:
     return _finish_records(df.where(F.col("line_class") == "audited"))
 
 
+def classified_records(staged: DataFrame) -> DataFrame:
+    """Every live line of every upload, typed where readable, with its class."""
+    return _finish_records(classify_lines(parse_adjustment_lines(staged)),
+                           ("estado", "reason", "field", "line_class"))
+
+
 def quarantined_lines(staged: DataFrame) -> DataFrame:
     """Live lines a typed audit cannot read, with the reason and field."""
     df = classify_lines(parse_adjustment_lines(staged))
@@ -240,14 +246,14 @@ def audit_rules() -> list[V.Rule]:
     ]
 
 
-def with_duplicate_counts(records: DataFrame) -> DataFrame:
+def with_duplicate_counts(records: DataFrame, eligible: Column | None = None) -> DataFrame:
     """Group size per upload, holder, billing month and type (0 on a NULL part)."""
-    return K.with_duplicate_count(records, ["load_id"] + DUP_KEYS)
+    return K.with_duplicate_count(records, ["load_id"] + DUP_KEYS, eligible=eligible)
 
 
-def line_verdicts(records: DataFrame) -> DataFrame:
+def line_verdicts(records: DataFrame, eligible: Column | None = None) -> DataFrame:
     """Records with duplicate counts and the field-rule verdict."""
-    return V.with_verdict(with_duplicate_counts(records), audit_rules())
+    return V.with_verdict(with_duplicate_counts(records, eligible), audit_rules())
 
 
 # ------------------------------------------------------------------ audit

@@ -15,6 +15,7 @@ from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators.staging import keep_live_rows, scan_load
 from auditkit.plans import billing as B
+from auditkit.plans import reports as P
 from auditkit.sources import read_affiliate_updates, read_load_fields, read_loads
 
 AUDITED_LOAD = 1
@@ -180,3 +181,231 @@ def billing_audit_all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.quarantined_lines(_staged(spark, data_dir))
+
+
+# ------------------------------------------------------- shared inputs
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.prepare_feed(read_affiliate_updates(spark, data_dir))
+
+
+def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.beneficiary_base_snapshot(read_load_fields(spark, data_dir),
+                                       read_loads(spark, data_dir))
+
+
+def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.all_adjustment_records(_staged(spark, data_dir))
+
+
+def _all_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.line_verdicts(_all_records(spark, data_dir))
+
+
+def _amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.amount_rows(_records(spark, data_dir), _feed(spark, data_dir),
+                         B.AuditParams().tolerance)
+
+
+# ------------------------------------------------------------ rules
+
+def audit_failed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.audit_failed_rules(B.line_verdicts(_records(spark, data_dir)))
+
+
+def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_failure_counts(_all_verdicts(spark, data_dir))
+
+
+def rule_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_required_fields(_records(spark, data_dir))
+
+
+def rule_lower_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_lower_bounds(_records(spark, data_dir))
+
+
+def rule_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_date_order(_records(spark, data_dir))
+
+
+def rule_allowed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_allowed_types(_records(spark, data_dir))
+
+
+def rule_dane_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_dane_codes(_records(spark, data_dir))
+
+
+def rule_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.rule_unique(B.with_duplicate_counts(_records(spark, data_dir)))
+
+
+def days_exceed_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.days_exceed_period(_records(spark, data_dir))
+
+
+def strict_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.strict_verdict(_audit(spark, data_dir))
+
+
+def flag_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.flag_failure_counts(_audit_all(spark, data_dir))
+
+
+def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.load_control_totals(_staged(spark, data_dir), _feed(spark, data_dir))
+
+
+# ------------------------------------------------------------ amounts
+
+def top_net_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.top_net_discrepancies(_amount_rows(spark, data_dir), 100)
+
+
+def implied_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.implied_tax_rates(_amount_rows(spark, data_dir))
+
+
+def declared_vs_recomputed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.declared_vs_recomputed_totals(_audit_all(spark, data_dir))
+
+
+def approx_discrepancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.approx_discrepancy_quantiles(_audit_all(spark, data_dir))
+
+
+# ----------------------------------------------------------- identity
+
+def _identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.identity_rows(_records(spark, data_dir), _feed(spark, data_dir),
+                           _snapshot(spark, data_dir))
+
+
+def resolved_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _identity(spark, data_dir).select(
+        "load_id", "linea", "iva_pct", "ben_tipo_id", "ben_id", "ben_tipo_id_cross",
+        "ben_id_cross")
+
+
+def identity_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _identity(spark, data_dir).select(
+        "load_id", "linea", "iva_pct", "ben_tipo_id", "ben_id", "ben_tipo_id_cross",
+        "ben_id_cross", "aud_mv_ok_doc_ben")
+
+
+# ------------------------------------------------------------ lookups
+
+def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_matches(_records(spark, data_dir), _feed(spark, data_dir))
+
+
+def feed_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_fanout(_records(spark, data_dir), _feed(spark, data_dir))
+
+
+def base_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.base_matches(_records(spark, data_dir), _snapshot(spark, data_dir))
+
+
+def unmatched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.unmatched_users(_records(spark, data_dir), _feed(spark, data_dir),
+                             _snapshot(spark, data_dir))
+
+
+def feed_latest_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_latest_per_code(_feed(spark, data_dir))
+
+
+def feed_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_asof_lookup(_records(spark, data_dir), _feed(spark, data_dir))
+
+
+def feed_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.feed_duplicate_codes(_feed(spark, data_dir))
+
+
+# ------------------------------------------------------- base versions
+
+def active_base_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.active_base_loads(_staged(spark, data_dir), read_loads(spark, data_dir))
+
+
+def base_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.base_load_rows(_staged(spark, data_dir), read_loads(spark, data_dir))
+
+
+def base_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.base_version_history(base_load_rows(spark, data_dir))
+
+
+def base_identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.base_identity_changes(base_version_history(spark, data_dir))
+
+
+def shared_beneficiary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.shared_beneficiary_documents(_snapshot(spark, data_dir))
+
+
+# ---------------------------------------------------- staging hygiene
+
+def repeated_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.repeated_staged_lines(_staged(spark, data_dir))
+
+
+def orphan_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.orphan_staged_loads(_staged(spark, data_dir), read_loads(spark, data_dir))
+
+
+def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.registry_conflicts(read_loads(spark, data_dir))
+
+
+def reuploaded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.reuploaded_loads(_staged(spark, data_dir))
+
+
+def late_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.late_adjustments(_all_records(spark, data_dir), read_loads(spark, data_dir))
+
+
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.payload_key_profile(_staged(spark, data_dir))
+
+
+def field_blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.field_blank_profile(_staged(spark, data_dir))
+
+
+# ----------------------------------------------- cross-upload reports
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.duplicate_groups(_all_records(spark, data_dir))
+
+
+def cross_load_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.cross_load_duplicates(_all_records(spark, data_dir))
+
+
+def holder_month_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.holder_month_declared(_all_verdicts(spark, data_dir))
+
+
+def verdict_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.verdict_counts_by_period(_all_verdicts(spark, data_dir))
+
+
+def dane_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.dane_code_profile(_all_records(spark, data_dir))
+
+
+def overlapping_adjustment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.overlapping_adjustment_periods(_all_records(spark, data_dir))
+
+
+def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.approx_distinct_holders(_all_records(spark, data_dir))
+
+
+def approx_top_user_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.approx_top_user_codes(_all_records(spark, data_dir))
