@@ -7,8 +7,11 @@ triggers an action unless its job is to maintain a stored table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditkit.functions import amounts as A
 from auditkit.operators import keys as K
@@ -16,7 +19,10 @@ from auditkit.operators import reconcile as R
 from auditkit.operators.staging import keep_live_rows, scan_load
 from auditkit.plans import billing as B
 from auditkit.plans import reports as P
+from auditkit.session import job_dir
 from auditkit.sources import read_affiliate_updates, read_load_fields, read_loads
+from auditkit.streaming import jobs as S
+from auditkit.streaming import store
 
 AUDITED_LOAD = 1
 
@@ -409,3 +415,64 @@ def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_user_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_top_user_codes(_all_records(spark, data_dir))
+
+
+# ------------------------------------------- streams and stored tables
+
+def _job(spark: SparkSession, name: str, data_dir: str) -> str:
+    return job_dir(spark, name, S.source_key(os.path.abspath(data_dir)))
+
+
+def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    df = store.read_or_empty(spark, path, schema)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def billing_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit staged lines as a stream; returns the delivered audit table."""
+    job = _job(spark, "billing_audit_stream", data_dir)
+    q = S.run_audit_stream(spark, data_dir, job, read_loads(spark, data_dir),
+                           read_affiliate_updates(spark, data_dir),
+                           file_glob="load_fields.parquet")
+    q.awaitTermination()
+    schema = _audit(spark, data_dir).schema
+    return _read_partitioned(spark, os.path.join(job, S.AUDIT), schema)
+
+
+def verdict_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running OK / NO OK counts per upload from a stream of staged lines."""
+    job = _job(spark, "verdict_counts_stream", data_dir)
+    q = S.run_audit_stream(spark, data_dir, job, read_loads(spark, data_dir),
+                           read_affiliate_updates(spark, data_dir),
+                           file_glob="load_fields.parquet", outputs=(S.COUNTS,))
+    q.awaitTermination()
+    schema = T.StructType([T.StructField("load_id", T.LongType()),
+                           T.StructField("lines", T.LongType()),
+                           T.StructField("ok_lines", T.LongType()),
+                           T.StructField("no_ok_lines", T.LongType())])
+    return _read_partitioned(spark, os.path.join(job, S.COUNTS), schema)
+
+
+def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable staged lines appended to a table as they stream in."""
+    job = _job(spark, "quarantine_stream", data_dir)
+    table = os.path.join(job, "table")
+    q = S.run_quarantine_stream(spark, data_dir, table, os.path.join(job, "checkpoint"),
+                                file_glob="load_fields.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(table).select("load_id", "linea", "estado", "reason",
+                                            "field", "valor")
+
+
+def billing_audit_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the stored audit table with uploads not audited yet."""
+    staged, loads, feed = _inputs(spark, data_dir)
+    return S.extend_audit_table(spark, staged, loads, feed,
+                                _job(spark, "billing_audit_incremental", data_dir))
+
+
+def base_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert newly accepted base uploads into the stored snapshot table."""
+    staged, loads, _ = _inputs(spark, data_dir)
+    return S.merge_base_uploads(spark, staged, loads,
+                                _job(spark, "base_snapshot_merge", data_dir))

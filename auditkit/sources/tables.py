@@ -64,10 +64,17 @@ def read_affiliate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "affiliate_updates", AFFILIATE_UPDATES_SCHEMA)
 
 
-def stream_load_fields(spark: SparkSession, path: str,
+def stream_load_fields(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staged lines as a stream of Parquet files arriving in ``path``."""
+    """Staged lines as a stream of Parquet files arriving in ``folder``.
+
+    ``file_glob`` restricts the files taken (for a folder shared with other
+    tables); each file is read once, and progress lives in the checkpoint
+    of the query that consumes the stream.
+    """
     reader = spark.readStream.schema(LOAD_FIELDS_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
