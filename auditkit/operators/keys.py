@@ -33,8 +33,9 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
 
     Counts are pre-aggregated and joined back on one string key. Rows with a
     NULL key part get a per-row filler key that cannot match, so they spread
-    across partitions instead of all hashing to the NULL bucket; adaptive
-    execution splits a partition that a hot key still makes too large.
+    across partitions instead of all hashing to the NULL bucket. Adaptive
+    execution broadcasts the counts when they are small at runtime and
+    otherwise splits a partition that a hot key still makes too large.
     Rows outside ``eligible`` are neither counted nor given a count.
     """
     row_id = row_id or ["load_id", "linea"]
@@ -47,7 +48,7 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
     counts = (df.where(counted)
               .select(unambiguous_key(*[F.col(k).cast("string") for k in keys]).alias(jk))
               .groupBy(jk).agg(F.count(F.lit(1)).alias(count_col)))
-    out = keyed.join(counts.hint("shuffle_hash"), jk, "left")
+    out = keyed.join(counts, jk, "left")
     return out.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0).cast("long"))) \
         .drop(jk)
 

@@ -53,15 +53,16 @@ def lookup(df: DataFrame, ref: DataFrame, ref_code: str = "cod_usuario",
 
     Several matches multiply the row; none leaves NULLs. ``found_col``
     records whether a reference row matched, even if all its values are
-    NULL. The reference side is the hash-join build side; adaptive execution
-    broadcasts it when its runtime size is small.
+    NULL. Adaptive execution broadcasts the reference side when its runtime
+    size is small, and otherwise shuffles both sides on the key and splits
+    partitions that a hot code makes too large.
     """
     carry = carry if carry is not None else [c for c in ref.columns if c != ref_code]
     right = ref.where(F.col(ref_code).isNotNull()).select(
         code_key(F.col(ref_code)).alias(JOIN_KEY),
         *([F.lit(1).alias(found_col)] if found_col else []),
         *carry)
-    out = df.join(right.hint("shuffle_hash"), JOIN_KEY, "left")
+    out = df.join(right, JOIN_KEY, "left")
     if found_col:
         out = out.withColumn(found_col, F.coalesce(F.col(found_col), F.lit(0)))
     return out

@@ -26,7 +26,7 @@ from auditkit.operators.fields import (CORRUPT, DATE, DECIMAL, TEXT, FieldSpec,
                                        first_bad_field, type_fields, with_period)
 from auditkit.operators.ordering import rank_in_order
 from auditkit.operators.staging import (active_loads, keep_live_rows,
-                                        rows_of_loads, scan_load)
+                                        rows_of_loads, scan_load, spread_small_input)
 
 # The 20 payload keys of an adjustment file, in field-number order, with the
 # column each becomes. Keys are matched exactly, accents included.
@@ -98,7 +98,7 @@ def parse_adjustment_lines(staged: DataFrame, load_id: int | None = None,
     column. With ``clean`` the 20 fields are trimmed, '' made NULL.
     """
     df = scan_load(staged, load_id) if load_id is not None else staged
-    df = keep_live_rows(df).select("load_id", "linea", "estado", "valor")
+    df = spread_small_input(keep_live_rows(df).select("load_id", "linea", "estado", "valor"))
     df = extract_json_fields(df, "valor", ADJUSTMENT_FIELDS)
     df = df.withColumn(RAW_CODE, F.col(CODE_FIELD.name))
     return clean_fields(df, FIELD_NAMES) if clean else df
@@ -199,8 +199,9 @@ def base_load_rows(staged: DataFrame, loads: DataFrame) -> DataFrame:
     Any line status counts. A NULL payload is dropped; a payload that is not
     a JSON object fails the job.
     """
-    df = rows_of_loads(staged, active_loads(loads, BASE_FILE_NAME))
-    df = df.where(F.col("valor").isNotNull()).select("load_id", "linea", "valor")
+    lines = spread_small_input(staged.where(F.col("valor").isNotNull())
+                               .select("load_id", "linea", "valor"))
+    df = rows_of_loads(lines, active_loads(loads, BASE_FILE_NAME))
     df = extract_json_fields(df, "valor", BASE_FIELDS)
     pred = F.when(F.col(CORRUPT).isNotNull(), F.raise_error(F.concat(
         F.lit("base payload is not a JSON object (load_id="),

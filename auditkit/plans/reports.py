@@ -590,7 +590,7 @@ def load_control_totals(staged: DataFrame, feed_clean: DataFrame) -> DataFrame:
     codes = (feed_clean.where(F.col("cod_usuario").isNotNull())
              .select(R.code_key(F.col("cod_usuario")).alias(R.JOIN_KEY)).distinct()
              .withColumn("__fed", F.lit(1)))
-    lines = R.with_code_key(lines).join(codes.hint("shuffle_hash"), R.JOIN_KEY, "left")
+    lines = R.with_code_key(lines).join(codes, R.JOIN_KEY, "left")
 
     def n(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
