@@ -24,6 +24,9 @@ CORRUPT = "_corrupt_payload"
 
 TEXT, DECIMAL, DATE = "text", "decimal", "date"
 
+# One JSON object, optionally surrounded by whitespace.
+OBJECT_SHAPE = r"\A\s*\{[\s\S]*\}\s*\z"
+
 
 @dataclass(frozen=True)
 class FieldSpec:
@@ -55,9 +58,14 @@ def extract_json_fields(df: DataFrame, payload: str, fields: list[FieldSpec],
     base_cols = list(df.columns)
     out = df.select(*base_cols, F.inline(F.array(parsed)))
     out = out.toDF(*base_cols, *[f"__k{i}" for i in range(len(keys))], corrupt_col)
+    text = F.col(payload)
+    # The parser reads an empty payload as NULL and stops at the first
+    # object's closing brace; anything not shaped like one object is corrupt.
+    corrupt = F.when(text.isNotNull() & (F.col(corrupt_col).isNotNull()
+                                         | ~text.rlike(OBJECT_SHAPE)), text)
     return out.select(*base_cols,
                       *[F.col(f"__k{keys.index(f.key)}").alias(f.name) for f in fields],
-                      corrupt_col)
+                      corrupt.alias(corrupt_col))
 
 
 def clean_fields(df: DataFrame, names: list[str]) -> DataFrame:

@@ -241,3 +241,12 @@ def test_review_order(spark):
     assert [r.linea for r in rows] == [1, 2, 3, 4, 5]
     ranked = B.review_ranks(B.billing_audit(staged, loads, feed, sort=False)).collect()
     assert sorted((r.review_rank, r.linea) for r in ranked) == [(i, i) for i in range(1, 6)]
+
+
+@pytest.mark.parametrize("text", ["", "   ", '{"a": "b"} trailing', "[1, 2]", '"text"'])
+def test_non_object_payloads_are_quarantined(spark, text):
+    # Malformed payloads made up for the test.
+    staged, _, _ = baseline_inputs(spark)
+    staged = spark.createDataFrame([(5, 1, 1, text)], staged.schema)
+    rows = B.quarantined_lines(staged).collect()
+    assert [(r.reason, r.field) for r in rows] == [("bad_json", None)]
