@@ -368,11 +368,19 @@ def shared_beneficiary_documents(snapshot: DataFrame) -> DataFrame:
 # ------------------------------------------------------ staging hygiene
 
 def repeated_staged_lines(staged: DataFrame) -> DataFrame:
-    agg = staged.groupBy("load_id", "linea").agg(
-        F.count(F.lit(1)).alias("copies"),
+    """(load_id, linea) keys staged more than once.
+
+    Repeated keys are found from a narrow count (map-side combined); only
+    their rows then travel with the payload text for the exact comparison.
+    """
+    keys = ["load_id", "linea"]
+    repeated = (staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") >= 2))
+    rows = staged.join(repeated.select(*keys), keys, "left_semi")
+    detail = rows.groupBy(*keys).agg(
         F.count_distinct(F.struct("estado")).alias("statuses"),
         F.count_distinct(F.struct("valor")).alias("payloads"))
-    return agg.where(F.col("copies") >= 2)
+    return repeated.join(detail, keys).select(*keys, "copies", "statuses", "payloads")
 
 
 def orphan_staged_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
@@ -392,30 +400,37 @@ def registry_conflicts(loads: DataFrame) -> DataFrame:
 def reuploaded_loads(staged: DataFrame) -> DataFrame:
     """Uploads whose distinct (linea, valor) set equals a lower upload's.
 
-    Each upload gets an order-independent fingerprint (pair count and two
-    sums of 64-bit hashes). Only uploads with equal fingerprints are then
-    compared pair by pair, so the result is exact without comparing every
-    upload with every other.
+    Each upload gets an order-independent fingerprint from the distinct
+    (linea, hashes of valor) of its lines, so only narrow hash rows are
+    shuffled for the whole table. Uploads with equal fingerprints are then
+    compared exactly, text against text, and only their lines carry the
+    payload text. The result does not rest on hashes being unique.
     """
-    pairs = staged.select("load_id", "linea", "valor").distinct()
-    h1 = F.xxhash64("linea", "valor").cast("decimal(38,0)")
-    h2 = F.hash(F.col("valor"), F.col("linea")).cast("decimal(38,0)")
-    fp = pairs.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"),
-                                      F.sum(h2).alias("h2"))
+    h = staged.select("load_id", "linea",
+                      F.xxhash64("valor").alias("h1"), F.hash("valor").alias("h2")).distinct()
+    term1 = F.xxhash64("linea", "h1", "h2").cast("decimal(38,0)")
+    term2 = F.hash("h2", "linea", "h1").cast("decimal(38,0)")
+    fp = h.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"), F.sum(term1).alias("f1"),
+                                  F.sum(term2).alias("f2"))
     a, b = fp.alias("a"), fp.alias("b")
-    cand = a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.h1") == F.col("b.h1"))
-                  & (F.col("a.h2") == F.col("b.h2")) & (F.col("a.load_id") < F.col("b.load_id"))) \
-        .select(F.col("a.load_id").alias("orig"), F.col("b.load_id").alias("load_id"),
-                F.col("b.n").alias("n"))
+    cand = a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.f1") == F.col("b.f1"))
+                  & (F.col("a.f2") == F.col("b.f2")) & (F.col("a.load_id") < F.col("b.load_id"))) \
+        .select(F.col("a.load_id").alias("orig"), F.col("b.load_id").alias("load_id"))
+    involved = cand.select(F.col("orig").alias("load_id")).union(cand.select("load_id")).distinct()
+    pairs = staged.join(involved, "load_id", "left_semi").select("load_id", "linea", "valor").distinct()
+    sizes = pairs.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
     pb = pairs.join(cand, "load_id")
     pa = pairs.select(F.col("load_id").alias("orig"), F.col("linea").alias("la"),
                       F.col("valor").alias("va"))
     same = pb.join(pa, (pb["orig"] == pa["orig"]) & (pb["linea"] == pa["la"])
                    & pb["valor"].eqNullSafe(pa["va"])) \
-        .groupBy(pb["load_id"], pb["orig"], pb["n"]).agg(F.count(F.lit(1)).alias("m"))
-    verified = same.where(F.col("m") == F.col("n"))
+        .groupBy(pb["load_id"], pb["orig"]).agg(F.count(F.lit(1)).alias("m"))
+    nb = sizes.select(F.col("load_id"), F.col("n").alias("nb"))
+    na = sizes.select(F.col("load_id").alias("orig"), F.col("n").alias("na"))
+    verified = same.join(nb, "load_id").join(na, "orig") \
+        .where((F.col("m") == F.col("nb")) & (F.col("na") == F.col("nb")))
     return verified.groupBy("load_id").agg(F.min("orig").alias("original_load_id"),
-                                           F.first("n").alias("lines"))
+                                           F.first("nb").alias("lines"))
 
 
 def late_adjustments(records: DataFrame, loads: DataFrame, min_months: int = 3) -> DataFrame:
@@ -512,24 +527,21 @@ def overlapping_adjustment_periods(records: DataFrame) -> DataFrame:
     """Pairs of lines of one upload charging the same beneficiary and type
     for overlapping days.
 
-    Two inclusive periods overlap exactly when one starts inside the other.
-    Each record is therefore listed under every month its period covers and
-    matched only with records *starting* in that month, then the exact
-    condition is applied; a pair is found without pairing records of the
-    same beneficiary whose periods are months apart.
+    Two inclusive periods overlap exactly when one starts on a day the
+    other covers. Each record is listed under every day it covers and
+    matched with the records *starting* on that day, so every candidate is
+    a real overlap and the work grows with the covered days and the pairs
+    found, never with all pairs of a beneficiary's lines.
     """
     keys = ["load_id", "ben_tipo_id", "ben_id", "nov_tipo"]
     s, e = F.col("nov_fec_ini_periodo"), F.col("nov_fec_fin_periodo")
     base = records.where(K.all_set(keys + ["nov_fec_ini_periodo", "nov_fec_fin_periodo"])
                          & (s <= e)).select(*keys, "linea", s.alias("s"), e.alias("e")).distinct()
-    month = F.trunc
-    cover = base.withColumn("m", F.explode(F.sequence(month("s", "month"), month("e", "month"),
-                                                      F.expr("interval 1 month"))))
-    start = base.withColumn("m", month("s", "month"))
+    cover = base.withColumn("d", F.explode(F.sequence("s", "e")))
+    start = base.withColumn("d", F.col("s"))
     c, st = cover.alias("c"), start.alias("st")
     cond = [F.col(f"c.{k}") == F.col(f"st.{k}") for k in keys] + [
-        F.col("c.m") == F.col("st.m"), F.col("c.linea") != F.col("st.linea"),
-        F.col("c.s") <= F.col("st.s"), F.col("st.s") <= F.col("c.e")]
+        F.col("c.d") == F.col("st.d"), F.col("c.linea") != F.col("st.linea")]
     pairs = c.join(st, cond)
     la = F.least(F.col("c.linea"), F.col("st.linea"))
     lb = F.greatest(F.col("c.linea"), F.col("st.linea"))
@@ -565,11 +577,13 @@ def approx_top_user_codes(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Codes holding at least ``share`` of all audited lines.
 
     Counts are pre-aggregated per task, so a hot code costs one row per task
-    in the shuffle; the total is a scalar subquery, not a join.
+    in the shuffle; the total is a scalar subquery, not a join. The counts
+    are exact, which meets any error bound.
     """
     df = records.where(F.col("cod_usuario").isNotNull())
     counts = df.groupBy("cod_usuario").agg(F.count(F.lit(1)).alias("approx_lines"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    # The total sums the per-code counts; the aggregation's exchange is reused.
+    total = counts.select(F.sum("approx_lines")).scalar()
     return counts.where(F.col("approx_lines") >= total * F.lit(share))
 
 

@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against plain-Python brute force
-over the same tables (sf0.01), or against their stated error bounds."""
+over the same tables (sf0.01 and the folder of odd rows), or against their
+stated error bounds."""
 
 import json
 import math
@@ -15,12 +16,17 @@ from auditkit.plans import billing as B
 from auditkit.plans import queries as Q
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def staged_rows(sf001):
-    return pq.read_table(os.path.join(sf001, "load_fields.parquet")).to_pylist()
+def staged_rows(folder):
+    return pq.read_table(os.path.join(folder, "load_fields.parquet")).to_pylist()
 
 
-def test_reuploaded_loads(spark, sf001, staged_rows):
+def test_reuploaded_loads(spark, folder, staged_rows):
     content = defaultdict(set)
     for r in staged_rows:
         content[r["load_id"]].add((r["linea"], r["valor"]))
@@ -29,11 +35,11 @@ def test_reuploaded_loads(spark, sf001, staged_rows):
         same = [o for o in sorted(content) if o < lid and content[o] == content[lid]]
         if same:
             expected[lid] = (same[0], len(content[lid]))
-    got = {r.load_id: (r.original_load_id, r.lines) for r in Q.reuploaded_loads(spark, sf001).collect()}
+    got = {r.load_id: (r.original_load_id, r.lines) for r in Q.reuploaded_loads(spark, folder).collect()}
     assert got == expected
 
 
-def test_payload_key_profile(spark, sf001, staged_rows):
+def test_payload_key_profile(spark, folder, staged_rows):
     counts = Counter()
     for r in staged_rows:
         if r["valor"] is None:
@@ -46,10 +52,10 @@ def test_payload_key_profile(spark, sf001, staged_rows):
             continue
         for k in {k for k, _ in pairs}:
             counts[(r["load_id"], k)] += 1
-    got = {(r.load_id, r.key): r.lines for r in Q.payload_key_profile(spark, sf001).collect()}
+    got = {(r.load_id, r.key): r.lines for r in Q.payload_key_profile(spark, folder).collect()}
     assert got == dict(counts)
     known = {f.key for f in B.ADJUSTMENT_FIELDS} | set(B.OTHER_KNOWN_KEYS)
-    for r in Q.payload_key_profile(spark, sf001).collect():
+    for r in Q.payload_key_profile(spark, folder).collect():
         assert r.expected == (r.key in known)
 
 
@@ -58,8 +64,8 @@ def _records(spark, folder, all_loads=False):
     return [r.asDict() for r in q(spark, folder).collect()]
 
 
-def test_overlapping_periods(spark, sf001):
-    recs = _records(spark, sf001, all_loads=True)
+def test_overlapping_periods(spark, folder):
+    recs = _records(spark, folder, all_loads=True)
     keys = ("load_id", "ben_tipo_id", "ben_id", "nov_tipo")
     groups = defaultdict(set)
     for r in recs:
@@ -78,17 +84,17 @@ def test_overlapping_periods(spark, sf001):
                 k = (key[0], a, b)
                 expected[k] = max(expected.get(k, 0), days)
     got = {(r.load_id, r.linea_a, r.linea_b): r.overlap_days
-           for r in Q.overlapping_adjustment_periods(spark, sf001).collect()}
+           for r in Q.overlapping_adjustment_periods(spark, folder).collect()}
     assert got == expected
 
 
-def test_feed_latest_per_code(spark, sf001):
-    feed = [r.asDict() for r in Q.affiliate_feed_clean(spark, sf001).collect()]
+def test_feed_latest_per_code(spark, folder):
+    feed = [r.asDict() for r in Q.affiliate_feed_clean(spark, folder).collect()]
     by_code = defaultdict(list)
     for r in feed:
         if r["cod_usuario"] not in (None, ""):
             by_code[r["cod_usuario"]].append(r)
-    got = {r.cod_usuario: r.asDict() for r in Q.feed_latest_per_code(spark, sf001).collect()}
+    got = {r.cod_usuario: r.asDict() for r in Q.feed_latest_per_code(spark, folder).collect()}
     assert set(got) == set(by_code)
     for code, rows in by_code.items():
         g = got[code]
@@ -99,11 +105,11 @@ def test_feed_latest_per_code(spark, sf001):
         assert picked in rows
 
 
-def test_feed_asof_lookup(spark, sf001):
-    recs = _records(spark, sf001)
-    feed = [r.asDict() for r in Q.affiliate_feed_clean(spark, sf001).collect()]
+def test_feed_asof_lookup(spark, folder):
+    recs = _records(spark, folder)
+    feed = [r.asDict() for r in Q.affiliate_feed_clean(spark, folder).collect()]
     got = Counter()
-    for r in Q.feed_asof_lookup(spark, sf001).collect():
+    for r in Q.feed_asof_lookup(spark, folder).collect():
         got[(r.load_id, r.linea, r.asof_found, r.fecha_novedad)] += 1
     expected = Counter()
     for r in recs:
@@ -117,19 +123,19 @@ def test_feed_asof_lookup(spark, sf001):
     assert got == expected
 
 
-def test_top_net_discrepancies(spark, sf001):
-    rows = [r.asDict() for r in Q._amount_rows(spark, sf001).collect()]
+def test_top_net_discrepancies(spark, folder):
+    rows = [r.asDict() for r in Q._amount_rows(spark, folder).collect()]
     diffs = sorted(
         ((abs((r["nov_valor_neto"] or Decimal(0)) - r["calc_nov_valor_neto"]), r["load_id"],
           r["linea"], r["iva_pct"]) for r in rows),
         key=lambda t: (-t[0], t[1], t[2], t[3] is None, t[3] or 0))
-    got = Q.top_net_discrepancies(spark, sf001).orderBy("rank").collect()
+    got = Q.top_net_discrepancies(spark, folder).orderBy("rank").collect()
     assert [r.rank for r in got] == list(range(1, min(100, len(diffs)) + 1))
     assert [(r.abs_diff_neto, r.load_id, r.linea, r.iva_pct) for r in got] == diffs[:100]
 
 
-def test_review_rank_is_a_valid_order(spark, sf001):
-    ranked = Q.billing_audit_review_order(spark, sf001).collect()
+def test_review_rank_is_a_valid_order(spark, folder):
+    ranked = Q.billing_audit_review_order(spark, folder).collect()
     n = len(ranked)
     assert sorted(r.review_rank for r in ranked) == list(range(1, n + 1))
 
@@ -145,27 +151,27 @@ def test_review_rank_is_a_valid_order(spark, sf001):
         assert key(a) <= key(b)
 
 
-def test_approx_distinct_holders(spark, sf001):
-    recs = _records(spark, sf001, all_loads=True)
+def test_approx_distinct_holders(spark, folder):
+    recs = _records(spark, folder, all_loads=True)
     exact = defaultdict(set)
     lines = Counter()
     for r in recs:
         lines[r["load_id"]] += 1
         if r["tit_tipo_id"] is not None and r["tit_id"] is not None:
             exact[r["load_id"]].add((r["tit_tipo_id"], r["tit_id"]))
-    for r in Q.approx_distinct_holders(spark, sf001).collect():
+    for r in Q.approx_distinct_holders(spark, folder).collect():
         n = len(exact[r.load_id])
         assert r.lines == lines[r.load_id]
         assert (r.approx_holders == n) if n < 100 else abs(r.approx_holders - n) <= 0.05 * n
 
 
-def test_approx_discrepancy_quantiles(spark, sf001):
-    rows = [r.asDict() for r in Q._audit_all(spark, sf001).collect()]
+def test_approx_discrepancy_quantiles(spark, folder):
+    rows = [r.asDict() for r in Q._audit_all(spark, folder).collect()]
     per_load = defaultdict(list)
     for r in rows:
         per_load[r["load_id"]].append(float(abs((r["nov_valor_neto"] or Decimal(0))
                                                  - r["calc_nov_valor_neto"])))
-    for r in Q.approx_discrepancy_quantiles(spark, sf001).collect():
+    for r in Q.approx_discrepancy_quantiles(spark, folder).collect():
         d = sorted(per_load[r.load_id])
         assert r.audit_rows == len(d)
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
@@ -175,11 +181,11 @@ def test_approx_discrepancy_quantiles(spark, sf001):
             assert lo - slack <= target <= hi + slack
 
 
-def test_approx_top_user_codes(spark, sf001):
-    recs = _records(spark, sf001, all_loads=True)
+def test_approx_top_user_codes(spark, folder):
+    recs = _records(spark, folder, all_loads=True)
     counts = Counter(r["cod_usuario"] for r in recs if r["cod_usuario"] is not None)
     total = sum(counts.values())
-    got = {r.cod_usuario: r.approx_lines for r in Q.approx_top_user_codes(spark, sf001).collect()}
+    got = {r.cod_usuario: r.approx_lines for r in Q.approx_top_user_codes(spark, folder).collect()}
     for code, c in counts.items():
         if c >= 0.01 * total:
             assert code in got
