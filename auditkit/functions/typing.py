@@ -51,3 +51,18 @@ def date_bad(c: Column) -> Column:
 def or_fail(value: Column, bad: Column, message: Column) -> Column:
     """``value``, but abort the job on a row where ``bad`` holds."""
     return F.when(bad, F.raise_error(message)).otherwise(value)
+
+
+def to_decimal(c: Column, precision: int = 18, scale: int = 6) -> Column:
+    """Strict exact decimal of cleaned text: NULL stays NULL, malformed or
+    oversized text aborts the job."""
+    msg = F.concat(F.lit(f"not a decimal({precision},{scale}): "), c)
+    return or_fail(decimal_value(c, precision, scale), decimal_bad(c, precision, scale), msg)
+
+
+def to_calendar_date(c: Column, fmt: str | None = None) -> Column:
+    """Strict date of cleaned text: ``YYYY-MM-DD[ time]`` by default, or the
+    given pattern; NULL stays NULL, anything else aborts the job."""
+    value = date_value(c) if fmt is None else F.try_to_date(c, fmt)
+    msg = F.concat(F.lit("not a calendar date: "), c)
+    return or_fail(value, c.isNotNull() & value.isNull(), msg)

@@ -250,3 +250,18 @@ def test_non_object_payloads_are_quarantined(spark, text):
     staged = spark.createDataFrame([(5, 1, 1, text)], staged.schema)
     rows = B.quarantined_lines(staged).collect()
     assert [(r.reason, r.field) for r in rows] == [("bad_json", None)]
+
+
+def test_strict_column_casts(spark):
+    from auditkit.functions.typing import to_calendar_date, to_decimal
+    df = spark.createDataFrame([("1.5", "2024-03-05"), (None, None)], "n string, d string")
+    rows = df.select(to_decimal(F.col("n")).alias("n"), to_calendar_date(F.col("d")).alias("d"),
+                     to_calendar_date(F.lit("05/03/2024"), "dd/MM/yyyy").alias("f")).collect()
+    assert rows[0].n == D("1.500000") and str(rows[0].d) == "2024-03-05"
+    assert str(rows[0].f) == "2024-03-05" and rows[1].n is None and rows[1].d is None
+    for bad in ["1,5", "NaN", "1e40"]:
+        with pytest.raises(PySparkException):
+            spark.createDataFrame([(bad,)], "n string").select(to_decimal(F.col("n"))).collect()
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("2024-02-30",)], "d string").select(
+            to_calendar_date(F.col("d"))).collect()
