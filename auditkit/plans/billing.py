@@ -178,10 +178,10 @@ def all_adjustment_records(staged: DataFrame) -> DataFrame:
     return _finish_records(df.where(F.col("line_class") == "audited"))
 
 
-def classified_records(staged: DataFrame) -> DataFrame:
+def classified_records(staged: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every live line of every upload, typed where readable, with its class."""
     return _finish_records(classify_lines(parse_adjustment_lines(staged)),
-                           ("estado", "reason", "field", "line_class"))
+                           ("estado", "reason", "field", "line_class") + tuple(extra))
 
 
 def quarantined_lines(staged: DataFrame) -> DataFrame:

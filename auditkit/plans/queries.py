@@ -446,11 +446,7 @@ def verdict_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_affiliate_updates(spark, data_dir),
                            file_glob="load_fields.parquet", outputs=(S.COUNTS,))
     q.awaitTermination()
-    schema = T.StructType([T.StructField("load_id", T.LongType()),
-                           T.StructField("lines", T.LongType()),
-                           T.StructField("ok_lines", T.LongType()),
-                           T.StructField("no_ok_lines", T.LongType())])
-    return _read_partitioned(spark, os.path.join(job, S.COUNTS), schema)
+    return S.read_verdict_counts(spark, job)
 
 
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -276,11 +276,13 @@ def feed_latest_per_code(feed_clean: DataFrame) -> DataFrame:
 def feed_asof_lookup(records: DataFrame, feed_clean: DataFrame) -> DataFrame:
     """Each record matched to the feed row in effect at its billing start.
 
-    The feed is first reduced to one row per code and date; records then
-    join the dates of their code on or before their billing start (an
-    equi-join on the code plus a range condition, never a cross product)
-    and keep the latest. Repeated staged lines are told apart by a row id
-    assigned before any shuffle.
+    The feed is first reduced to one row per code and date. Records are
+    reduced to their distinct inputs (lineage, code, billing start and the
+    amounts) with a count of copies, so repeated staged lines are handled
+    exactly and deterministically. Each input row then joins the dates of
+    its code on or before its billing start (an equi-join on the code plus
+    a range condition, never a cross product), keeps the latest, and is
+    expanded back to one row per copy.
     """
     feed = feed_clean.where(F.col("cod_usuario").isNotNull()
                             & F.col("fecha_novedad").isNotNull())
@@ -288,15 +290,18 @@ def feed_asof_lookup(records: DataFrame, feed_clean: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("iva_pct_mv")).alias("__r"))
                .select(R.code_key(F.col("cod_usuario")).alias("__fk"),
                        F.col("fecha_novedad").alias("__fd"), F.col("__r.iva_pct_mv").alias("__rate")))
-    rec = R.with_code_key(records).withColumn("__rid", F.monotonically_increasing_id())
+    inputs = ["load_id", "linea", "cod_usuario", "nov_fec_ini_facturacion",
+              "nov_dias_cobrados", "nov_valor_prima_dia", "nov_descuento"]
+    distinct = records.groupBy(*inputs).agg(F.count(F.lit(1)).alias("__copies"))
+    rec = R.with_code_key(distinct)
     cond = (rec[R.JOIN_KEY] == by_date["__fk"]) & \
         (by_date["__fd"] <= rec["nov_fec_ini_facturacion"])
     joined = rec.join(by_date, cond, "left")
-    keep = ["load_id", "linea", "nov_dias_cobrados", "nov_valor_prima_dia", "nov_descuento"]
-    best = joined.groupBy("__rid", *keep).agg(
+    best = joined.groupBy(*inputs, "__copies").agg(
         F.max(F.struct(F.col("__fd"), F.col("__rate"))).alias("__b"))
-    df = best.select(*keep, F.col("__b.__fd").alias("fecha_novedad"),
-                     F.col("__b.__rate").alias("mv_iva_pct"))
+    df = best.select(*inputs, F.col("__b.__fd").alias("fecha_novedad"),
+                     F.col("__b.__rate").alias("mv_iva_pct"),
+                     F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))).alias("__n"))
     df = df.withColumn("asof_found", F.when(F.col("fecha_novedad").isNotNull(), 1).otherwise(0))
     df = B.with_recomputed_amounts(df, "mv_iva_pct")
     return df.select("load_id", "linea", "asof_found", "fecha_novedad", "mv_iva_pct",
