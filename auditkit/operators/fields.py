@@ -24,8 +24,17 @@ CORRUPT = "_corrupt_payload"
 
 TEXT, DECIMAL, DATE = "text", "decimal", "date"
 
-# One JSON object, optionally surrounded by whitespace.
-OBJECT_SHAPE = r"\A\s*\{[\s\S]*\}\s*\z"
+# JSON whitespace around a document.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def object_shaped(text: Column) -> Column:
+    """Starts with '{' and ends with '}' once JSON whitespace is removed.
+
+    Only the ends are inspected, so the check costs little on long payloads.
+    """
+    core = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return core.startswith("{") & core.endswith("}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,7 @@ def extract_json_fields(df: DataFrame, payload: str, fields: list[FieldSpec],
     # The parser reads an empty payload as NULL and stops at the first
     # object's closing brace; anything not shaped like one object is corrupt.
     corrupt = F.when(text.isNotNull() & (F.col(corrupt_col).isNotNull()
-                                         | ~text.rlike(OBJECT_SHAPE)), text)
+                                         | ~object_shaped(text)), text)
     return out.select(*base_cols,
                       *[F.col(f"__k{keys.index(f.key)}").alias(f.name) for f in fields],
                       corrupt.alias(corrupt_col))
