@@ -173,10 +173,13 @@ def implied_tax_rates(rows: DataFrame) -> DataFrame:
     base, tax = F.col("nov_valor_con_dcto"), F.col("nov_iva")
     df = rows.where(F.col("iva_pct").isNotNull() & base.isNotNull() & tax.isNotNull()
                     & (base != F.lit(Decimal(0))))
-    implied = F.round(F.abs(tax) * F.lit(Decimal(100)) / F.abs(base), 1).cast("decimal(9,1)")
-    df = df.withColumn("implied_pct", implied)
-    return df.where(F.abs(F.col("implied_pct") - F.abs(F.col("iva_pct"))) > F.lit(Decimal("0.5"))) \
-        .select("load_id", "linea", "iva_pct", "implied_pct")
+    # Compared unbounded; a rate too large for decimal(9,1) (a tiny base
+    # with a large tax) is reported with a NULL rate instead of failing.
+    implied = F.round(F.abs(tax) * F.lit(Decimal(100)) / F.abs(base), 1)
+    df = df.withColumn("__implied", implied)
+    return df.where(F.abs(F.col("__implied") - F.abs(F.col("iva_pct"))) > F.lit(Decimal("0.5"))) \
+        .select("load_id", "linea", "iva_pct",
+                F.col("__implied").try_cast("decimal(9,1)").alias("implied_pct"))
 
 
 def declared_vs_recomputed_totals(audit: DataFrame) -> DataFrame:

@@ -75,3 +75,14 @@ def test_hot_code_and_holder(spark):
         assert r.cnt_duplicados == expected[key]
     assert {r.estado_validacion_manual for r in hot.collect()} == {"NO OK"}
     assert {r.ben_id_cross for r in hot.collect()} == {"200"}
+
+
+def test_implied_rate_too_large_is_reported_not_fatal(spark):
+    from auditkit.plans import reports as P
+    rows = spark.createDataFrame(
+        [(1, 1, Decimal("19"), Decimal("0.000001"), Decimal("900000")),
+         (1, 2, Decimal("19"), Decimal("100"), Decimal("19"))],
+        "load_id bigint, linea bigint, iva_pct decimal(7,4), nov_valor_con_dcto decimal(18,6), "
+        "nov_iva decimal(18,6)")
+    got = P.implied_tax_rates(rows).collect()
+    assert [(r.linea, r.implied_pct) for r in got] == [(1, None)]
