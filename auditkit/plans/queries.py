@@ -103,6 +103,7 @@ def adjustment_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billing year and month of each audited line."""
     return _records(spark, data_dir).select(
         "load_id", "linea", "nov_fec_ini_facturacion", "anio", "mes")
 
@@ -110,15 +111,18 @@ def record_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ duplicates
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited lines per holder, billing year and month, and adjustment type."""
     return K.key_counts(_records(spark, data_dir), B.DUP_KEYS, "cnt")
 
 
 def records_with_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audited line with the size of its holder-month-type group."""
     return B.with_duplicate_counts(_records(spark, data_dir)).select(
         "load_id", "linea", *B.DUP_KEYS, "cnt_duplicados")
 
 
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OK / NO OK per audited line from the twelve field rules alone."""
     return B.line_verdicts(_records(spark, data_dir)).select(
         "load_id", "linea", "cnt_duplicados", "estado_validacion_manual")
 
@@ -126,10 +130,12 @@ def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- reference data
 
 def affiliate_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updates feed with trimmed codes and blank-normalised identity."""
     return R.prepare_feed(read_affiliate_updates(spark, data_dir))
 
 
 def beneficiary_base_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current beneficiary identity per user code from accepted base uploads."""
     staged, loads, _ = _inputs(spark, data_dir)
     return B.beneficiary_base_snapshot(staged, loads)
 
@@ -137,6 +143,7 @@ def beneficiary_base_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ amounts
 
 def recomputed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected gross, discounted, tax and net amounts per line and feed match."""
     df = B.with_recomputed_amounts(_feed_rows(spark, data_dir), "iva_pct_mv")
     return df.select("load_id", "linea", F.col("iva_pct_mv").alias("iva_pct"),
                      "calc_nov_valor_prorrateo", "calc_nov_valor_con_dcto",
@@ -150,12 +157,14 @@ def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each declared amount is within tolerance of its recomputed value."""
     return _reconciled(spark, data_dir).select(
         "load_id", "linea", "iva_pct", "aud_arch_ok_9", "aud_arch_ok_11",
         "aud_arch_ok_12", "aud_arch_ok_13")
 
 
 def amount_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with an amount outside tolerance, with signed differences."""
     df = _reconciled(spark, data_dir)
     flags = ["aud_arch_ok_9", "aud_arch_ok_11", "aud_arch_ok_12", "aud_arch_ok_13"]
     any_bad = ~(F.col(flags[0]) & F.col(flags[1]) & F.col(flags[2]) & F.col(flags[3]))
@@ -175,6 +184,7 @@ def billing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_audit_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit with a gap-free rank in review order."""
     ranked = B.review_ranks(_audit(spark, data_dir))
     return ranked.select("review_rank", "load_id", "linea", "anio", "mes",
                          "tit_tipo_id", "tit_id", "mv_encontrado", "mv_iva_pct",
@@ -182,10 +192,12 @@ def billing_audit_review_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def billing_audit_all_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload audited on its own; unreadable lines are left out."""
     return _audit_all(spark, data_dir)
 
 
 def staged_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live lines the typed audit cannot read, with reason and field."""
     return B.quarantined_lines(_staged(spark, data_dir))
 
 
@@ -216,68 +228,84 @@ def _amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ rules
 
 def audit_failed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of the rules each failing line breaks."""
     return P.audit_failed_rules(B.line_verdicts(_records(spark, data_dir)))
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload and rule, how many audited lines break it."""
     return P.rule_failure_counts(_all_verdicts(spark, data_dir))
 
 
 def rule_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines missing any field the verdict requires, and which."""
     return P.rule_required_fields(_records(spark, data_dir))
 
 
 def rule_lower_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with negative days or a premium at or below zero."""
     return P.rule_lower_bounds(_records(spark, data_dir))
 
 
 def rule_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose adjustment or billing period starts after it ends."""
     return P.rule_date_order(_records(spark, data_dir))
 
 
 def rule_allowed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose adjustment type is not an allowed code."""
     return P.rule_allowed_types(_records(spark, data_dir))
 
 
 def rule_dane_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with a malformed department or city code."""
     return P.rule_dane_codes(_records(spark, data_dir))
 
 
 def rule_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines sharing holder, billing month and type with another line."""
     return P.rule_unique(B.with_duplicate_counts(_records(spark, data_dir)))
 
 
 def days_exceed_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines charging more days than their adjustment period holds."""
     return P.days_exceed_period(_records(spark, data_dir))
 
 
 def strict_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict that also needs a feed match, reconciled amounts and identity."""
     return P.strict_verdict(_audit(spark, data_dir))
 
 
 def flag_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload, audit rows failing each reconciliation flag."""
     return P.flag_failure_counts(_audit_all(spark, data_dir))
 
 
 def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload control totals from staging to verdict."""
     return P.load_control_totals(_staged(spark, data_dir), _feed(spark, data_dir))
 
 
 # ------------------------------------------------------------ amounts
 
 def top_net_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 rows with the largest absolute net difference."""
     return P.top_net_discrepancies(_amount_rows(spark, data_dir), 100)
 
 
 def implied_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose declared tax implies another rate than the feed's."""
     return P.implied_tax_rates(_amount_rows(spark, data_dir))
 
 
 def declared_vs_recomputed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload and month, declared against recomputed net totals."""
     return P.declared_vs_recomputed_totals(_audit_all(spark, data_dir))
 
 
 def approx_discrepancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 of the net difference per upload."""
     return P.approx_discrepancy_quantiles(_audit_all(spark, data_dir))
 
 
@@ -289,12 +317,14 @@ def _identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolved_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beneficiary identity each line should carry: feed, base, or own."""
     return _identity(spark, data_dir).select(
         "load_id", "linea", "iva_pct", "ben_tipo_id", "ben_id", "ben_tipo_id_cross",
         "ben_id_cross")
 
 
 def identity_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each line's declared identity equals the resolved one."""
     return _identity(spark, data_dir).select(
         "load_id", "linea", "iva_pct", "ben_tipo_id", "ben_id", "ben_tipo_id_cross",
         "ben_id_cross", "aud_mv_ok_doc_ben")
@@ -303,117 +333,144 @@ def identity_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ lookups
 
 def feed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited lines joined to their feed rows by trimmed code."""
     return P.feed_matches(_records(spark, data_dir), _feed(spark, data_dir))
 
 
 def feed_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes matching several feed rows, and the audit rows they add."""
     return P.feed_fanout(_records(spark, data_dir), _feed(spark, data_dir))
 
 
 def base_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited lines looked up in the beneficiary snapshot."""
     return P.base_matches(_records(spark, data_dir), _snapshot(spark, data_dir))
 
 
 def unmatched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes found neither in the feed nor in the base snapshot."""
     return P.unmatched_users(_records(spark, data_dir), _feed(spark, data_dir),
                              _snapshot(spark, data_dir))
 
 
 def feed_latest_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feed row per code: its latest change."""
     return P.feed_latest_per_code(_feed(spark, data_dir))
 
 
 def feed_asof_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line matched to the feed row in effect at its billing start."""
     return P.feed_asof_lookup(_records(spark, data_dir), _feed(spark, data_dir))
 
 
 def feed_duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes with several feed rows and whether those rows disagree."""
     return P.feed_duplicate_codes(_feed(spark, data_dir))
 
 
 # ------------------------------------------------------- base versions
 
 def active_base_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted base uploads with their upload time and staged line count."""
     return P.active_base_loads(_staged(spark, data_dir), read_loads(spark, data_dir))
 
 
 def base_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of accepted base uploads with code and identity cleaned."""
     return B.base_load_rows(_staged(spark, data_dir), read_loads(spark, data_dir))
 
 
 def base_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identity a code has had across accepted base uploads."""
     return P.base_version_history(base_load_rows(spark, data_dir))
 
 
 def base_identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes whose identity changed between consecutive base versions."""
     return P.base_identity_changes(base_version_history(spark, data_dir))
 
 
 def shared_beneficiary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiary documents held by more than one code in the snapshot."""
     return P.shared_beneficiary_documents(_snapshot(spark, data_dir))
 
 
 # ---------------------------------------------------- staging hygiene
 
 def repeated_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload lines staged more than once, with distinct statuses and payloads."""
     return P.repeated_staged_lines(_staged(spark, data_dir))
 
 
 def orphan_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged uploads with no registry entry."""
     return P.orphan_staged_loads(_staged(spark, data_dir), read_loads(spark, data_dir))
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads registered more than once and whether the entries disagree."""
     return P.registry_conflicts(read_loads(spark, data_dir))
 
 
 def reuploaded_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads whose lines exactly copy an earlier upload."""
     return P.reuploaded_loads(_staged(spark, data_dir))
 
 
 def late_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines billing a month three or more months before their upload."""
     return P.late_adjustments(_all_records(spark, data_dir), read_loads(spark, data_dir))
 
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload, how often each payload key occurs and whether it is known."""
     return P.payload_key_profile(_staged(spark, data_dir))
 
 
 def field_blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload and field, candidate lines with it missing or blank."""
     return P.field_blank_profile(_staged(spark, data_dir))
 
 
 # ----------------------------------------------- cross-upload reports
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate holder-month-type groups per upload, with their lines."""
     return P.duplicate_groups(_all_records(spark, data_dir))
 
 
 def cross_load_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjustments present in more than one upload."""
     return P.cross_load_duplicates(_all_records(spark, data_dir))
 
 
 def holder_month_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per holder and billing month: lines, passing lines, declared net."""
     return P.holder_month_declared(_all_verdicts(spark, data_dir))
 
 
 def verdict_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OK and NO OK counts per billing month and type."""
     return P.verdict_counts_by_period(_all_verdicts(spark, data_dir))
 
 
 def dane_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and declared net per department and city code."""
     return P.dane_code_profile(_all_records(spark, data_dir))
 
 
 def overlapping_adjustment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of lines of one upload charging overlapping days."""
     return P.overlapping_adjustment_periods(_all_records(spark, data_dir))
 
 
 def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct holders per upload."""
     return P.approx_distinct_holders(_all_records(spark, data_dir))
 
 
 def approx_top_user_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User codes holding at least 1% of audited lines."""
     return P.approx_top_user_codes(_all_records(spark, data_dir))
 
 
