@@ -1,7 +1,8 @@
 """Run one job over a data folder and write its result as Parquet.
 
-    spark-submit -m auditkit billing_audit /data/staging /data/out/billing_audit
     python -m auditkit --list
+    python -m auditkit billing_audit /data/staging /data/out/billing_audit
+    spark-submit --py-files auditkit.zip auditkit/__main__.py billing_audit /data/staging /data/out
 
 The data folder holds ``load_fields``, ``loads`` and ``affiliate_updates``
 as Parquet. Jobs that keep state (streams, the incremental audit, the
