@@ -18,6 +18,9 @@ RECOMMENDED_CONF = {
     # The audit's wide projections and long rule predicates make constraint
     # inference slow to optimise while adding only redundant not-null filters.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Checkpoints (review ranks, the incremental audit's load list) are
+    # removed by Spark once nothing references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
