@@ -1,8 +1,9 @@
 """Counting by key and keeping the newest row per key.
 
-Both use hash aggregation with a map-side partial step, so a hot key is
-pre-aggregated in every task before the shuffle instead of landing whole in
-one task, as a window partitioned by that key would.
+Both aggregate with a map-side partial step (a hash aggregate for counts,
+a sort-based one for the struct maximum), so a hot key is pre-aggregated in
+every task before the shuffle instead of landing whole in one task, as a
+window partitioned by that key would.
 """
 
 from __future__ import annotations
