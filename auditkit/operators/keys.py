@@ -29,7 +29,8 @@ def all_set(keys: list[str]) -> Column:
 def with_duplicate_count(df: DataFrame, keys: list[str],
                          count_col: str = "cnt_duplicados",
                          row_id: list[str] | None = None,
-                         eligible: Column | None = None) -> DataFrame:
+                         eligible: Column | None = None,
+                         counts_from: DataFrame | None = None) -> DataFrame:
     """Attach each row's group size; 0 when any key part is NULL.
 
     Counts are pre-aggregated and joined back on one string key. Rows with a
@@ -38,6 +39,8 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
     execution broadcasts the counts when they are small at runtime and
     otherwise splits a partition that a hot key still makes too large.
     Rows outside ``eligible`` are neither counted nor given a count.
+    ``counts_from`` supplies the rows to count when a narrower frame with
+    the same rows and key columns is cheaper to produce than ``df``.
     """
     row_id = row_id or ["load_id", "linea"]
     jk = "__dup_key"
@@ -46,7 +49,7 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
     counted = all_set(keys) if eligible is None else (all_set(keys) & eligible)
     keyed = df.withColumn(jk, F.when(counted, unambiguous_key(
         *[F.col(k).cast("string") for k in keys])).otherwise(filler))
-    counts = (df.where(counted)
+    counts = ((df if counts_from is None else counts_from).where(counted)
               .select(unambiguous_key(*[F.col(k).cast("string") for k in keys]).alias(jk))
               .groupBy(jk).agg(F.count(F.lit(1)).alias(count_col)))
     out = keyed.join(counts, jk, "left")

@@ -172,6 +172,24 @@ def adjustment_records(staged: DataFrame, load_id: int = 1) -> DataFrame:
     return _finish_records(_where_readable_or_fail(df))
 
 
+def duplicate_key_rows(staged: DataFrame, load_id: int = 1) -> DataFrame:
+    """The duplicate-key columns of one upload's audited records.
+
+    Parses only the five fields the key and the header check need, which
+    costs about a third less than the full parse. It agrees with
+    :func:`adjustment_records` whenever that succeeds, since there an
+    unreadable line fails the job instead of being left out.
+    """
+    needed = [f for f in ADJUSTMENT_FIELDS
+              if f.name in ("tit_tipo_id", "tit_id", "nov_tipo", "nov_fec_ini_facturacion",
+                            CODE_FIELD.name)]
+    df = spread_small_input(keep_live_rows(scan_load(staged, load_id)).select("load_id", "valor"))
+    df = extract_json_fields(df, "valor", needed).withColumn(RAW_CODE, F.col(CODE_FIELD.name))
+    df = clean_fields(df, [f.name for f in needed]).where(is_candidate())
+    df = with_period(type_fields(df, needed), "nov_fec_ini_facturacion")
+    return df.select("load_id", *DUP_KEYS)
+
+
 def all_adjustment_records(staged: DataFrame) -> DataFrame:
     """Typed records of every upload; unreadable lines are left out."""
     df = classify_lines(parse_adjustment_lines(staged))
@@ -247,14 +265,21 @@ def audit_rules() -> list[V.Rule]:
     ]
 
 
-def with_duplicate_counts(records: DataFrame, eligible: Column | None = None) -> DataFrame:
-    """Group size per upload, holder, billing month and type (0 on a NULL part)."""
-    return K.with_duplicate_count(records, ["load_id"] + DUP_KEYS, eligible=eligible)
+def with_duplicate_counts(records: DataFrame, eligible: Column | None = None,
+                          key_rows: DataFrame | None = None) -> DataFrame:
+    """Group size per upload, holder, billing month and type (0 on a NULL part).
+
+    ``key_rows`` (see :func:`duplicate_key_rows`) lets the counts come from
+    a narrow parse instead of the typed records.
+    """
+    return K.with_duplicate_count(records, ["load_id"] + DUP_KEYS, eligible=eligible,
+                                  counts_from=key_rows)
 
 
-def line_verdicts(records: DataFrame, eligible: Column | None = None) -> DataFrame:
+def line_verdicts(records: DataFrame, eligible: Column | None = None,
+                  key_rows: DataFrame | None = None) -> DataFrame:
     """Records with duplicate counts and the field-rule verdict."""
-    return V.with_verdict(with_duplicate_counts(records, eligible), audit_rules())
+    return V.with_verdict(with_duplicate_counts(records, eligible, key_rows), audit_rules())
 
 
 # ------------------------------------------------------------------ audit
@@ -299,14 +324,14 @@ def feed_lookup(records: DataFrame, feed_clean: DataFrame) -> DataFrame:
 
 
 def audit_records(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame,
-                  tol: Decimal = Decimal("0.01")) -> DataFrame:
+                  tol: Decimal = Decimal("0.01"), key_rows: DataFrame | None = None) -> DataFrame:
     """The 43-column audit of typed records (any number of uploads).
 
     Duplicate counts are taken before the feed join, which may multiply
     rows. The feed and base lookups share one key, so the records are
     shuffled once for both.
     """
-    df = with_duplicate_counts(records)
+    df = with_duplicate_counts(records, key_rows=key_rows)
     df = feed_lookup(df, feed_clean)
     df = R.lookup(df, snapshot, "cod_usuario", ["ben_tipo_id_base", "ben_id_base"])
     df = df.withColumns({
@@ -349,7 +374,8 @@ def billing_audit(staged: DataFrame, loads: DataFrame, feed: DataFrame,
     """Audit one upload; an unreadable audited line fails the job."""
     records = adjustment_records(staged, params.load_id)
     out = audit_records(records, R.prepare_feed(feed),
-                        beneficiary_base_snapshot(staged, loads), params.tolerance)
+                        beneficiary_base_snapshot(staged, loads), params.tolerance,
+                        key_rows=duplicate_key_rows(staged, params.load_id))
     return review_order(out) if sort else out
 
 

@@ -114,15 +114,24 @@ def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.key_counts(_records(spark, data_dir), B.DUP_KEYS, "cnt")
 
 
+def _key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.duplicate_key_rows(_staged(spark, data_dir), AUDITED_LOAD)
+
+
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.line_verdicts(_records(spark, data_dir), key_rows=_key_rows(spark, data_dir))
+
+
 def records_with_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audited line with the size of its holder-month-type group."""
-    return B.with_duplicate_counts(_records(spark, data_dir)).select(
+    return B.with_duplicate_counts(_records(spark, data_dir),
+                                   key_rows=_key_rows(spark, data_dir)).select(
         "load_id", "linea", *B.DUP_KEYS, "cnt_duplicados")
 
 
 def line_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """OK / NO OK per audited line from the twelve field rules alone."""
-    return B.line_verdicts(_records(spark, data_dir)).select(
+    return _verdicts(spark, data_dir).select(
         "load_id", "linea", "cnt_duplicados", "estado_validacion_manual")
 
 
@@ -228,7 +237,7 @@ def _amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_failed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of the rules each failing line breaks."""
-    return P.audit_failed_rules(B.line_verdicts(_records(spark, data_dir)))
+    return P.audit_failed_rules(_verdicts(spark, data_dir))
 
 
 def rule_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +272,8 @@ def rule_dane_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines sharing holder, billing month and type with another line."""
-    return P.rule_unique(B.with_duplicate_counts(_records(spark, data_dir)))
+    return P.rule_unique(B.with_duplicate_counts(_records(spark, data_dir),
+                                                 key_rows=_key_rows(spark, data_dir)))
 
 
 def days_exceed_period(spark: SparkSession, data_dir: str) -> DataFrame:
