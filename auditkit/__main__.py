@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="auditkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder with the staged tables")
-    parser.add_argument("output", nargs="?", help="where to write the result (Parquet)")
+    parser.add_argument("output", nargs="?", help="new path for the result (Parquet); must not exist")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", help="Spark master, e.g. local[8] (default: from spark-submit)")
     parser.add_argument("--partition-by", help="column to partition the output by")
@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     from auditkit.session import build_session
     spark = build_session(args.master, app_name=f"auditkit-{args.job}")
-    writer = available[args.job](spark, args.data_dir).write.mode("overwrite")
+    # An existing output path is an error: the runner never replaces data.
+    writer = available[args.job](spark, args.data_dir).write.mode("errorifexists")
     if args.partition_by:
         writer = writer.partitionBy(args.partition_by)
     writer.parquet(args.output)
