@@ -265,3 +265,18 @@ def test_strict_column_casts(spark):
     with pytest.raises(PySparkException):
         spark.createDataFrame([("2024-02-30",)], "d string").select(
             to_calendar_date(F.col("d"))).collect()
+
+
+def test_rejected_registry_entry_of_the_audited_upload_is_ignored(spark):
+    loads = [(1, "manual.csv", 0), (10, "initial_base.csv", 1), (11, "initial_base.csv", 1)]
+    assert one(spark, loads=loads).estado_validacion_manual == "OK"
+
+
+def test_feed_days_worked_only_pass_through(spark):
+    base = one(spark)
+    from datetime import date
+    feed = [("U1", "CC", "200", 99, D(5), "ALTA", date(2024, 3, 1), "ok")]
+    r = one(spark, feed_rows=feed)
+    assert r.mv_dias_laborados == 99
+    same = [c for c in B.AUDIT_COLUMNS if c != "mv_dias_laborados"]
+    assert [r[c] for c in same] == [base[c] for c in same]
