@@ -308,13 +308,17 @@ def with_recomputed_amounts(df: DataFrame, rate_col: str) -> DataFrame:
         F.col("calc_nov_valor_con_dcto"), F.col("calc_nov_iva")))
 
 
-def with_reconciliation(df: DataFrame, tol: Decimal) -> DataFrame:
+def reconciliation_flags(tol: Decimal) -> dict[str, Column]:
+    """The four tolerance flags, named by the audited field's number."""
     pairs = {"aud_arch_ok_9": ("nov_valor_prorrateo", "calc_nov_valor_prorrateo"),
              "aud_arch_ok_11": ("nov_valor_con_dcto", "calc_nov_valor_con_dcto"),
              "aud_arch_ok_12": ("nov_iva", "calc_nov_iva"),
              "aud_arch_ok_13": ("nov_valor_neto", "calc_nov_valor_neto")}
-    return df.withColumns({k: A.within_tolerance(F.col(d), F.col(e), tol)
-                           for k, (d, e) in pairs.items()})
+    return {k: A.within_tolerance(F.col(d), F.col(e), tol) for k, (d, e) in pairs.items()}
+
+
+def with_reconciliation(df: DataFrame, tol: Decimal) -> DataFrame:
+    return df.withColumns(reconciliation_flags(tol))
 
 
 def feed_lookup(records: DataFrame, feed_clean: DataFrame) -> DataFrame:
@@ -343,11 +347,13 @@ def audit_records(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame
             F.col("ben_id_mv"), F.col("ben_id_base"), F.col("ben_id")),
     })
     df = with_recomputed_amounts(df, "mv_iva_pct")
-    df = with_reconciliation(df, tol)
-    df = df.withColumn("aud_mv_ok_doc_ben", R.identity_matches([
-        (F.col("ben_tipo_id"), F.col("ben_tipo_id_cross")),
-        (F.col("ben_id"), F.col("ben_id_cross"))]))
-    df = V.with_verdict(df, audit_rules())
+    df = df.withColumns({
+        **reconciliation_flags(tol),
+        "aud_mv_ok_doc_ben": R.identity_matches([
+            (F.col("ben_tipo_id"), F.col("ben_tipo_id_cross")),
+            (F.col("ben_id"), F.col("ben_id_cross"))]),
+        "estado_validacion_manual": V.verdict(audit_rules()),
+    })
     return df.select(*AUDIT_COLUMNS)
 
 
