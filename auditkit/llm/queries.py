@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.llm import fingerprints, simhash
+from auditkit.llm import fingerprints, licenses, lines, mixing, secrets, simhash
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,33 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "n_chars", "edited_sha256", fingerprints.to_hex(F.col("fingerprint")).alias("fingerprint"),
                        fingerprints.to_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
                        "near_edited", "near_next")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by named kind, a digest of their places, and all spans."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_samples(docs)))
+    count = lambda kind: F.size(F.filter("named_secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    everything = F.array_sort(F.transform(F.concat("named_secrets", "random_strings"), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(F.array(*map(F.lit, [*secrets.NAMED_PATTERNS, "random"])), s["kind"]).alias("rank"),
+        s["kind"].alias("kind"), s["end"].alias("end"))))
+    return found.select("doc_id", *map(count, secrets.NAMED_PATTERNS),
+                        F.sha2(secrets.describe(F.col("named_secrets")), 256).alias("base_sha256"),
+                        secrets.describe(everything).alias("spans"), F.size("random_strings").alias("n_random"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document: identifiers, scores and passages."""
+    found = licenses.find_licenses(_documents(spark, data_dir).select("doc_id", "text"))
+    return found.select("doc_id", "licenses", F.size("licenses").alias("n_licenses"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without lines that an earlier document or line has, exactly or with one word changed."""
+    return lines.drop_repeated_lines(_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading order of all documents with sources evened out, none read more than twice and none left out."""
+    docs = _documents(spark, data_dir).select("doc_id", "source", "text")
+    return mixing.mix(docs, max_passes=2.0).select("doc_id", "source", "mix_pass", "mix_position")

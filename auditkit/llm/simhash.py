@@ -120,9 +120,10 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "
     Of rows that share this id, the one with the smallest row hash stays, once.
     All documents without a word form one group. Columns stay as they are.
     """
-    row = F.xxhash64(id_column, text)
-    rows = docs.select(id_column, text, row.alias("row_hash"))
-    groups = near_duplicate_groups(rows, id_column, text, shingle_words, max_bits, keep=("row_hash",))
-    first = F.min(F.struct(F.col(id_column).isNull(), id_column, "row_hash"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row_hash").alias("kept_row"))
-    return docs.join(kept, row == kept.kept_row).dropDuplicates(["kept_row"]).select(*[docs[c] for c in docs.columns])
+    # The document travels as one struct, so that no column name of its own can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text).alias("row"))
+    texts = rows.select(F.col("doc").getField(id_column).alias("id"), F.col("doc").getField(text).alias("text"), "row")
+    groups = near_duplicate_groups(texts, "id", "text", shingle_words, max_bits, keep=("row",))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
