@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.llm import fingerprints, licenses, lines, mixing, secrets, simhash
+from auditkit.llm import fingerprints, language, licenses, lines, mixing, quality, secrets, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading order of all documents with sources evened out, none read more than twice and none left out."""
     docs = _documents(spark, data_dir).select("doc_id", "source", "text")
     return mixing.mix(docs, max_passes=2.0).select("doc_id", "source", "mix_pass", "mix_position")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents, by hash of the id, is never learned from."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    return toxicity.score(docs, model, output="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents, by hash of the id, is never learned from."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document, whether it fails the base rules, and whether it is kept."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    model = quality.train(docs.join(labels, "doc_id"))
+    return quality.rate(docs, model).select("doc_id", *[F.col("quality").getField(c).alias(c) for c in (*quality.COUNTS, "base_failed", "kept", "probability")])
