@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.llm import fingerprints, language, licenses, lines, mixing, quality, secrets, simhash, toxicity
+from auditkit.llm import fingerprints, language, licenses, lines, mixing, packing, quality, secrets, simhash, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     model = quality.train(docs.join(labels, "doc_id"))
     return quality.rate(docs, model).select("doc_id", *[F.col("quality").getField(c).alias(c) for c in (*quality.COUNTS, "base_failed", "kept", "probability")])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
+    """
+    return packing.pack(_documents(spark, data_dir), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
