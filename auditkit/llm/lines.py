@@ -21,21 +21,19 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def half_keys(words: Column) -> Column:
+def half_keys(line: Column) -> Column:
     """Hashes that two lines within one word's edit share at least one of.
 
     A line of n words can meet lines of n - 1, n or n + 1 words. For the
     shorter length m of a pair, either the first m // 2 words or the last
     m - m // 2 words are the same in both.
     """
-    def of(w: Column) -> Column:
-        n = F.size(w)
-        lengths = F.array(n - 1, n)
-        first = F.transform(lengths, lambda m: F.xxhash64(F.lit("first"), m, F.slice(w, F.lit(1), F.floor(m / 2).cast("int"))))
-        last = F.transform(lengths, lambda m: F.xxhash64(F.lit("last"), m, F.slice(
-            w, n - (m - F.floor(m / 2)).cast("int") + 1, (m - F.floor(m / 2)).cast("int"))))
-        return F.concat(first, last)
-    return _bind(words, of)
+    n = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+    def part(m: Column, end: str, count: Column) -> Column:
+        return F.xxhash64(F.lit(end), m, F.call_function("substring_index", line, F.lit(" "), count))
+    half = lambda m: F.floor(m / 2).cast("int")
+    return F.array(*[key for m in (n - 1, n) for key in (part(m, "first", half(m)), part(m, "last", half(m) - m))])
 
 
 def deletion_forms(words: Column) -> Column:
@@ -56,36 +54,51 @@ def deletion_forms(words: Column) -> Column:
     return _bind(words, of)
 
 
-def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_words: int = 10) -> DataFrame:
+def within_one_word(a: Column, b: Column) -> Column:
+    """Whether one text becomes the other by replacing, inserting or deleting one word."""
+    def forms(text: Column, role: int) -> Column:
+        return F.transform(F.filter(deletion_forms(F.split(text, " ")), lambda f: f["role"] == role), lambda f: f["form"])
+    return F.arrays_overlap(forms(a, 0), forms(b, 0)) | F.arrays_overlap(forms(a, 1), forms(b, 2)) | F.arrays_overlap(forms(a, 2), forms(b, 1))
+
+
+def _small_side(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Rows of a few numbers each, stored; marked for broadcast if there are no more than ``max_rows``."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_words: int = 10, max_broadcast_rows: int = 500_000) -> DataFrame:
     """The distinct lines, as (``line_id``, ``first``, ``stays``).
 
     ``line_id`` is a digest of the text and ``first`` the least ``order``
-    values among its occurrences. A line doesn't stay when an earlier one of at
-    least ``near_words`` words is one word's edit away. Each step folds equal
-    keys into one row before rows move, so a line that a third of all documents
-    have costs no more than others.
+    values among its occurrences. A line doesn't stay when it has at least
+    ``near_words`` words and an earlier one is one word's edit away. Each step
+    folds equal keys into one row before rows move, so a line that a third of
+    all documents have costs no more than others. Tables of up to
+    ``max_broadcast_rows`` keys are sent to all tasks, larger ones are shuffled.
     """
     checkpoint_root(lines.sparkSession)
-    words = F.split(line, " ")
+    place = F.struct(*order)
     digest = F.unhex(F.md5(line))
-    distinct = lines.groupBy(digest.alias("line_id")).agg(
-        F.min(F.struct(*order)).alias("first"), F.first(F.when(F.size(words) >= near_words, half_keys(words))).alias("halves")).checkpoint()
-    halves = distinct.select("line_id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_id").alias("least"), F.max("line_id").alias("most")) \
-        .where("least <> most").select("half")
-    suspects = halves.join(shared, "half", "left_semi").select("line_id").distinct()
-    texts = lines.select(digest.alias("line_id"), F.col(line), F.struct(*order).alias("place")) \
-        .join(suspects, "line_id", "left_semi").groupBy("line_id").agg(F.min("place").alias("first"), F.first(line).alias("line"))
-    forms = texts.select("line_id", "first", F.explode(deletion_forms(F.split("line", " "))).alias("f")) \
-        .select("line_id", "first", "f.role", "f.form", F.xxhash64("f.form").alias("key"))
-    earliest = lambda role: F.min(F.when(F.col("role") == role, F.struct("first", "form"))).alias(f"e{role}")
-    met = forms.groupBy("key").agg(earliest(0), earliest(1), earliest(2))
-    partner = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
-    # Equal forms, not just equal hashes, prove the edit distance.
-    late = forms.join(met, "key").where((partner["first"] < F.col("first")) & (partner["form"] == F.col("form"))) \
-        .select("line_id").distinct()
-    return distinct.join(late.withColumn("late", F.lit(True)), "line_id", "left") \
-        .select("line_id", "first", F.col("late").isNull().alias("stays"))
+    long_lines = lines.where(F.length(line) - F.length(F.replace(F.col(line), F.lit(" "), F.lit(""))) >= near_words - 1)
+    halves = long_lines.select(F.xxhash64(line).alias("line_hash"), F.explode(half_keys(F.col(line))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most")).where("least <> most").select("half")
+    suspects = halves.join(_small_side(shared, max_broadcast_rows), "half", "left_semi").select("line_hash").distinct()
+    texts = long_lines.select(F.xxhash64(line).alias("line_hash"), F.col(line).alias("line"), place.alias("place")) \
+        .join(_small_side(suspects, max_broadcast_rows), "line_hash", "left_semi") \
+        .groupBy("line").agg(F.min("place").alias("first")).checkpoint()
+
+    # The earliest line for each key and role; no pairs are formed within a key.
+    forms = texts.select("first", F.explode(F.transform(deletion_forms(F.split("line", " ")), lambda f: F.struct(
+        f["role"].alias("role"), F.xxhash64(f["form"]).alias("key")))).alias("f")).select("first", "f.role", "f.key")
+    met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
+    earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
+    pairs = forms.join(met, "key").select("first", earlier.alias("earlier")).where("earlier < first").distinct()
+    late = pairs.join(texts, "first").join(texts.select(F.col("first").alias("earlier"), F.col("line").alias("earlier_line")), "earlier") \
+        .where(within_one_word(F.col("line"), F.col("earlier_line"))).select(F.unhex(F.md5("line")).alias("line_id")).distinct()
+
+    distinct = lines.groupBy(digest.alias("line_id")).agg(F.min(place).alias("first"))
+    return distinct.join(late.withColumn("late", F.lit(True)), "line_id", "left").select("line_id", "first", F.col("late").isNull().alias("stays"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
