@@ -54,11 +54,35 @@ def deletion_forms(words: Column) -> Column:
     return _bind(words, of)
 
 
+def deletion_keys(words: Column) -> Column:
+    """Array of (role, key), a hash for every form of ``deletion_forms``, without writing the forms out.
+
+    A form's hash combines those of its words and their places in it. Moving
+    the gap by one word changes two of them, so all forms of a line take one pass.
+    """
+    def of(w: Column) -> Column:
+        n = F.size(w)
+        xor = lambda hashes, start: F.aggregate(hashes, start, lambda a, b: a.bitwiseXOR(b))
+        whole = xor(F.transform(w, lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"))
+        # Without its first word, every other word of the line moves one place forward.
+        rest = xor(F.transform(F.slice(w, F.lit(2), n), lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"))
+        moves = F.transform(F.slice(w, F.lit(2), n), lambda word, i: F.xxhash64(F.get(w, i), i).bitwiseXOR(F.xxhash64(word, i)))
+        all_rests = F.aggregate(moves, F.array(rest), lambda found, move: F.concat(
+            found, F.array(F.element_at(found, -1).bitwiseXOR(move))))
+        keyed = F.transform(all_rests, lambda x, at: F.array(
+            F.struct(F.lit(0).alias("role"), F.xxhash64(at, n, x).alias("key")),
+            F.struct(F.lit(2).alias("role"), F.xxhash64(F.lit(-1), n - 1, x).alias("key"))))
+        return F.concat(F.flatten(keyed), F.array(F.struct(F.lit(1).alias("role"), F.xxhash64(F.lit(-1), n, whole).alias("key"))))
+    return _bind(words, of)
+
+
 def within_one_word(a: Column, b: Column) -> Column:
     """Whether one text becomes the other by replacing, inserting or deleting one word."""
-    def forms(text: Column, role: int) -> Column:
-        return F.transform(F.filter(deletion_forms(F.split(text, " ")), lambda f: f["role"] == role), lambda f: f["form"])
-    return F.arrays_overlap(forms(a, 0), forms(b, 0)) | F.arrays_overlap(forms(a, 1), forms(b, 2)) | F.arrays_overlap(forms(a, 2), forms(b, 1))
+    def forms(text: Column, roles: list[int]) -> Column:
+        # Two forms meet in role 0, or in role 1 of the shorter text and 2 of the longer one.
+        return F.transform(deletion_forms(F.split(text, " ")), lambda f: F.concat_ws(
+            " ", F.element_at(F.array(*map(F.lit, roles)), f["role"] + 1), f["form"]))
+    return F.arrays_overlap(forms(a, [0, 1, 2]), forms(b, [0, 2, 1]))
 
 
 def _small_side(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -89,8 +113,7 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
         .groupBy("line").agg(F.min("place").alias("first")).checkpoint()
 
     # The earliest line for each key and role; no pairs are formed within a key.
-    forms = texts.select("first", F.explode(F.transform(deletion_forms(F.split("line", " ")), lambda f: F.struct(
-        f["role"].alias("role"), F.xxhash64(f["form"]).alias("key")))).alias("f")).select("first", "f.role", "f.key")
+    forms = texts.select("first", F.explode(deletion_keys(F.split("line", " "))).alias("f")).select("first", "f.role", "f.key")
     met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
     earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
     pairs = forms.join(met, "key").select("first", earlier.alias("earlier")).where("earlier < first").distinct()

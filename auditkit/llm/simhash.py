@@ -79,9 +79,11 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", max_bits:
         one_less = F.transform(F.filter(bits, lambda b: value.bitwiseAND(b) != 0), lambda b: value.bitwiseXOR(b))
         return F.concat(F.array(value), one_less)
 
+    def in_part(i: int, values):
+        return F.transform(values, lambda value: F.struct(F.lit(i).alias("part"), value.alias("value")))
+
     def keyed(alias: str, keys):
-        rows = F.flatten(F.array(*[F.transform(keys(i), lambda v, i=i: F.struct(F.lit(i).alias("part"), v.alias("value")))
-                                   for i in range(parts)]))
+        rows = F.flatten(F.array(*[in_part(i, keys(i)) for i in range(parts)]))
         return prints.select(F.col(column).alias(alias), F.explode(rows).alias("k")).select(alias, "k.part", "k.value")
 
     indexed = keyed("a", lambda i: F.array(segment(i)))
