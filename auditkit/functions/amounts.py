@@ -27,8 +27,8 @@ def z(c: Column) -> Column:
 
 
 def r2(c: Column) -> Column:
-    """Round to two places, half away from zero, as ``decimal(18,2)``."""
-    return F.round(c, 2).cast(MONEY)
+    """Round to two places, half away from zero, as ``decimal(18,2)``; NULL if it doesn't fit."""
+    return F.round(c, 2).try_cast(MONEY)
 
 
 def prorate(units: Column, unit_price: Column) -> Column:

@@ -19,7 +19,7 @@ DECIMAL_SHAPE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # Year-month-day with dashes, optionally followed by a space or T and a time.
 DATE_SHAPE = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-              r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?")
+              r"(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,9})?)?)?")
 
 
 def decimal_value(c: Column, precision: int = 18, scale: int = 6) -> Column:

@@ -68,10 +68,12 @@ def extract_json_fields(df: DataFrame, payload: str, fields: list[FieldSpec],
     out = df.select(*base_cols, F.inline(F.array(parsed)))
     out = out.toDF(*base_cols, *[f"__k{i}" for i in range(len(keys))], corrupt_col)
     text = F.col(payload)
-    # The parser reads an empty payload as NULL and stops at the first
-    # object's closing brace; anything not shaped like one object is corrupt.
+    # The parser reads an empty payload as NULL, stops at the first object's
+    # closing brace and takes NaN for a number. As the only element of an
+    # array, a payload has to be one complete JSON value.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     corrupt = F.when(text.isNotNull() & (F.col(corrupt_col).isNotNull()
-                                         | ~object_shaped(text)), text)
+                                         | ~object_shaped(text) | ~one_value), text)
     return out.select(*base_cols,
                       *[F.col(f"__k{keys.index(f.key)}").alias(f.name) for f in fields],
                       corrupt.alias(corrupt_col))

@@ -33,7 +33,9 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
                          counts_from: DataFrame | None = None) -> DataFrame:
     """Attach each row's group size; 0 when any key part is NULL.
 
-    Counts are pre-aggregated and joined back on one string key. Rows with a
+    Counts are pre-aggregated by the key columns and joined back on one string
+    key: a join on the aggregate's own key would rely on its partitioning,
+    which adaptive execution can't split for a hot key. Rows with a
     NULL key part get a per-row filler key that cannot match, so they spread
     across partitions instead of all hashing to the NULL bucket. Adaptive
     execution broadcasts the counts when they are small at runtime and
@@ -50,8 +52,8 @@ def with_duplicate_count(df: DataFrame, keys: list[str],
     keyed = df.withColumn(jk, F.when(counted, unambiguous_key(
         *[F.col(k).cast("string") for k in keys])).otherwise(filler))
     counts = ((df if counts_from is None else counts_from).where(counted)
-              .select(unambiguous_key(*[F.col(k).cast("string") for k in keys]).alias(jk))
-              .groupBy(jk).agg(F.count(F.lit(1)).alias(count_col)))
+              .groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+              .select(unambiguous_key(*[F.col(k).cast("string") for k in keys]).alias(jk), count_col))
     out = keyed.join(counts, jk, "left")
     return out.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0).cast("long"))) \
         .drop(jk)

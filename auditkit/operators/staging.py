@@ -40,20 +40,12 @@ def rows_of_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
     return staged.join(loads.select("load_id"), "load_id", "left_semi")
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer splits than cores over all cores.
-
-    Parsing JSON payloads is CPU-bound; a small table stored as a single
-    row group would otherwise be parsed by one task. A scan that already
-    has at least ``min_partitions`` splits (default: the session's default
-    parallelism), as any large table does, is returned unchanged, so no
-    shuffle is added at scale. Streams are left as they are. Apply it to
-    scans and filters only: counting the splits of a plan with joins could
-    start work while the job is still being defined.
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Deal rows to as many tasks as the session's ``spark.auditkit.parsePartitions`` says.
+
+    Parsing JSON payloads is CPU-bound, and a table stored as a single row
+    group is otherwise parsed by one task. Without the setting, or on a stream,
+    rows stay in the splits they are read in; the input's size plays no part.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = df.sparkSession.conf.get("spark.auditkit.parsePartitions", None)
+    return df.repartition(int(partitions)) if partitions and not df.isStreaming else df

@@ -26,7 +26,7 @@ from auditkit.operators.fields import (CORRUPT, DATE, DECIMAL, TEXT, FieldSpec,
                                        first_bad_field, type_fields, with_period)
 from auditkit.operators.ordering import rank_in_order
 from auditkit.operators.staging import (active_loads, keep_live_rows,
-                                        rows_of_loads, scan_load, spread_small_input)
+                                        rows_of_loads, scan_load, spread_for_parsing)
 
 # The 20 payload keys of an adjustment file, in field-number order, with the
 # column each becomes. Keys are matched exactly, accents included.
@@ -98,7 +98,7 @@ def parse_adjustment_lines(staged: DataFrame, load_id: int | None = None,
     column. With ``clean`` the 20 fields are trimmed, '' made NULL.
     """
     df = scan_load(staged, load_id) if load_id is not None else staged
-    df = spread_small_input(keep_live_rows(df).select("load_id", "linea", "estado", "valor"))
+    df = spread_for_parsing(keep_live_rows(df).select("load_id", "linea", "estado", "valor"))
     df = extract_json_fields(df, "valor", ADJUSTMENT_FIELDS)
     df = df.withColumn(RAW_CODE, F.col(CODE_FIELD.name))
     return clean_fields(df, FIELD_NAMES) if clean else df
@@ -183,7 +183,7 @@ def duplicate_key_rows(staged: DataFrame, load_id: int = 1) -> DataFrame:
     needed = [f for f in ADJUSTMENT_FIELDS
               if f.name in ("tit_tipo_id", "tit_id", "nov_tipo", "nov_fec_ini_facturacion",
                             CODE_FIELD.name)]
-    df = spread_small_input(keep_live_rows(scan_load(staged, load_id)).select("load_id", "valor"))
+    df = spread_for_parsing(keep_live_rows(scan_load(staged, load_id)).select("load_id", "valor"))
     df = extract_json_fields(df, "valor", needed).withColumn(RAW_CODE, F.col(CODE_FIELD.name))
     df = clean_fields(df, [f.name for f in needed]).where(is_candidate())
     df = with_period(type_fields(df, needed), "nov_fec_ini_facturacion")
@@ -211,20 +211,20 @@ def quarantined_lines(staged: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ reference data
 
-def base_load_rows(staged: DataFrame, loads: DataFrame) -> DataFrame:
+def base_load_rows(staged: DataFrame, loads: DataFrame, skip_unreadable: bool = False) -> DataFrame:
     """Lines of accepted base uploads, code trimmed and identity cleaned.
 
     Any line status counts. A NULL payload is dropped; a payload that is not
-    a JSON object fails the job.
+    a JSON object fails the job, or is dropped with ``skip_unreadable``.
     """
-    lines = spread_small_input(staged.where(F.col("valor").isNotNull())
-                               .select("load_id", "linea", "valor"))
-    df = rows_of_loads(lines, active_loads(loads, BASE_FILE_NAME))
+    lines = staged.where(F.col("valor").isNotNull()).select("load_id", "linea", "valor")
+    df = spread_for_parsing(rows_of_loads(lines, active_loads(loads, BASE_FILE_NAME)))
     df = extract_json_fields(df, "valor", BASE_FIELDS)
-    pred = F.when(F.col(CORRUPT).isNotNull(), F.raise_error(F.concat(
+    unreadable = F.lit(False) if skip_unreadable else F.raise_error(F.concat(
         F.lit("base payload is not a JSON object (load_id="),
         F.col("load_id").cast("string"), F.lit(", linea="),
-        F.col("linea").cast("string"), F.lit(")")))) \
+        F.col("linea").cast("string"), F.lit(")")))
+    pred = F.when(F.col(CORRUPT).isNotNull(), unreadable) \
         .otherwise(blank_to_null(F.col("cod_usuario")).isNotNull())
     return df.where(pred).select(
         "load_id", "linea",
@@ -233,11 +233,11 @@ def base_load_rows(staged: DataFrame, loads: DataFrame) -> DataFrame:
         blank_to_null(F.col("ben_id_base")).alias("ben_id_base"))
 
 
-def beneficiary_base_snapshot(staged: DataFrame, loads: DataFrame) -> DataFrame:
+def beneficiary_base_snapshot(staged: DataFrame, loads: DataFrame, skip_unreadable: bool = False) -> DataFrame:
     """Current identity per code: the line of the newest accepted base upload
     listing it (highest load_id, then highest linea). A newer blank identity
     replaces an older filled one."""
-    rows = base_load_rows(staged, loads)
+    rows = base_load_rows(staged, loads, skip_unreadable)
     latest = K.latest_per_key(rows, ["cod_usuario"], ["load_id", "linea"],
                               ["ben_tipo_id_base", "ben_id_base"])
     return latest.select("cod_usuario", "ben_tipo_id_base", "ben_id_base",
@@ -314,7 +314,8 @@ def reconciliation_flags(tol: Decimal) -> dict[str, Column]:
              "aud_arch_ok_11": ("nov_valor_con_dcto", "calc_nov_valor_con_dcto"),
              "aud_arch_ok_12": ("nov_iva", "calc_nov_iva"),
              "aud_arch_ok_13": ("nov_valor_neto", "calc_nov_valor_neto")}
-    return {k: A.within_tolerance(F.col(d), F.col(e), tol) for k, (d, e) in pairs.items()}
+    # An amount too large for its type is NULL and never agrees with the declared one.
+    return {k: F.col(e).isNotNull() & A.within_tolerance(F.col(d), F.col(e), tol) for k, (d, e) in pairs.items()}
 
 
 def with_reconciliation(df: DataFrame, tol: Decimal) -> DataFrame:
@@ -332,12 +333,15 @@ def audit_records(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame
     """The 43-column audit of typed records (any number of uploads).
 
     Duplicate counts are taken before the feed join, which may multiply
-    rows. The feed and base lookups share one key, so the records are
-    shuffled once for both.
+    rows. The feed and the base are joined to each other first, so that the
+    records take one join, of which adaptive execution can split a hot code.
     """
     df = with_duplicate_counts(records, key_rows=key_rows)
-    df = feed_lookup(df, feed_clean)
-    df = R.lookup(df, snapshot, "cod_usuario", ["ben_tipo_id_base", "ben_id_base"])
+    fed = feed_clean.where(F.col("cod_usuario").isNotNull()).select("cod_usuario", *FEED_CARRY, F.lit(1).alias("fed"))
+    base_cols = ["ben_tipo_id_base", "ben_id_base"]
+    reference = fed.join(snapshot.select("cod_usuario", *base_cols), "cod_usuario", "full")
+    df = R.lookup(R.with_code_key(df), reference, "cod_usuario", [*FEED_CARRY, *base_cols, "fed"])
+    df = df.withColumn("mv_encontrado", F.coalesce("fed", F.lit(0)))
     df = df.withColumns({
         "mv_dias_laborados": F.col("dias_laborados"),
         "mv_iva_pct": F.col("iva_pct_mv"),
@@ -390,4 +394,4 @@ def billing_audit_all_loads(staged: DataFrame, loads: DataFrame, feed: DataFrame
     """Audit every upload on its own in one pass; unreadable lines are left
     out (see :func:`quarantined_lines`) and nothing fails the job."""
     return audit_records(all_adjustment_records(staged), R.prepare_feed(feed),
-                         beneficiary_base_snapshot(staged, loads), tol)
+                         beneficiary_base_snapshot(staged, loads, skip_unreadable=True), tol)

@@ -9,7 +9,7 @@ from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators.fields import drop_blank_keys, drop_header_rows
 from auditkit.operators.ordering import rank_in_order
-from auditkit.operators.staging import active_loads, keep_live_rows, spread_small_input
+from auditkit.operators.staging import active_loads, keep_live_rows, spread_for_parsing
 
 
 def test_drop_header_rows_uses_the_raw_value(spark):
@@ -90,14 +90,45 @@ def test_rank_in_order_is_gap_free_with_ties(spark):
     assert [r.g for r in by_rank] == sorted(r.g for r in by_rank)
 
 
-def test_spread_small_input_only_touches_small_scans(spark):
-    small = spark.createDataFrame([(1,)], "x int").coalesce(1)
-    assert spread_small_input(small, 4).rdd.getNumPartitions() == 4
-    big = spark.range(0, 100, numPartitions=8)
-    assert spread_small_input(big, 4) is big
-
+def test_spread_for_parsing_follows_the_setting_alone(spark):
+    rows = spark.range(10, numPartitions=2)
+    assert spread_for_parsing(rows) is rows
+    spark.conf.set("spark.auditkit.parsePartitions", "5")
+    try:
+        assert spread_for_parsing(rows).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("spark.auditkit.parsePartitions")
 
 def test_decimal_literals_are_exact(spark):
     from auditkit.functions.amounts import within_tolerance
     df = spark.createDataFrame([(Decimal("100.01"), Decimal("100.00"))], "a decimal(18,6), b decimal(18,2)")
     assert df.select(within_tolerance(F.col("a"), F.col("b"), Decimal("0.01"))).collect()[0][0]
+
+
+def test_payload_must_be_one_json_object_and_times_must_exist(spark):
+    from auditkit.functions.typing import date_value
+    from auditkit.operators.fields import CORRUPT, FieldSpec, extract_json_fields
+    payloads = ['{"a":"1"}', '{"a":"1"}}', '{"a":"1"} {"a":"2"}', '{"a":"1"} junk}', '{"a":NaN}', '{"a":01}', '{"a":"1"']
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p string")
+    found = extract_json_fields(rows, "p", [FieldSpec("a", "a")]).where(F.col(CORRUPT).isNull()).collect()
+    assert [r.i for r in found] == [0]
+    dates = spark.createDataFrame([("2024-01-01 23:59",), ("2024-01-01 25:99",)], "d string").select(date_value(F.col("d")).alias("d"))
+    assert [r.d is None for r in dates.collect()] == [False, True]
+
+
+def test_hot_key_is_split_when_duplicates_are_counted(spark):
+    from auditkit.operators.keys import with_duplicate_count
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(60000, numPartitions=8).selectExpr("1 load_id", "id linea", "if(id % 2 = 0, 'hot', cast(id as string)) k")
+        counted = with_duplicate_count(rows, ["k"])
+        assert sum(r.cnt_duplicados == 30000 for r in counted.collect()) == 30000
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
