@@ -28,6 +28,20 @@ TEXT, DECIMAL, DATE = "text", "decimal", "date"
 JSON_WHITESPACE = " \t\n\r"
 
 
+# Everything up to a number outside strings, and the number. No part is read
+# twice, so long payloads cost one pass.
+BARE_NUMBER = r'''\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def with_quoted_numbers(text: Column) -> Column:
+    """A flat JSON object with its bare numbers as strings.
+
+    The parser would read a bare fraction as a double, and so lose trailing
+    zeros and all digits after about the fifteenth.
+    """
+    return F.when(text.rlike(r":\s*-?[0-9]"), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def object_shaped(text: Column) -> Column:
     """Starts with '{' and ends with '}' once JSON whitespace is removed.
 
@@ -60,7 +74,7 @@ def extract_json_fields(df: DataFrame, payload: str, fields: list[FieldSpec],
             keys.append(f.key)
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
                           + [T.StructField(corrupt_col, T.StringType())])
-    parsed = F.from_json(F.col(payload), schema,
+    parsed = F.from_json(with_quoted_numbers(F.col(payload)), schema,
                          {"mode": "PERMISSIVE",
                           "columnNameOfCorruptRecord": corrupt_col,
                           "allowSingleQuotes": "false"})

@@ -1,5 +1,5 @@
-"""Named jobs over a data folder holding ``load_fields``, ``loads`` and
-``affiliate_updates`` Parquet tables.
+"""Named jobs over a data folder holding ``load_fields``, ``loads``,
+``affiliate_updates`` and ``payment_fields`` Parquet tables.
 
 Each function takes a session and the folder and returns a DataFrame; none
 triggers an action unless its job is to maintain a stored table.
@@ -17,9 +17,10 @@ from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators.staging import keep_live_rows, scan_load
 from auditkit.plans import billing as B
+from auditkit.plans import payments as M
 from auditkit.plans import reports as P
 from auditkit.session import job_dir
-from auditkit.sources import read_affiliate_updates, read_load_fields, read_loads
+from auditkit.sources import read_affiliate_updates, read_load_fields, read_loads, read_payment_fields
 from auditkit.streaming import jobs as S
 from auditkit.streaming import store
 
@@ -233,6 +234,11 @@ def _amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                          B.AuditParams().tolerance)
 
 
+def _all_amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.amount_rows(_all_records(spark, data_dir), _feed(spark, data_dir),
+                         B.AuditParams().tolerance)
+
+
 # ------------------------------------------------------------ rules
 
 def audit_failed_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,12 +316,12 @@ def implied_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_vs_recomputed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload and month, declared against recomputed net totals."""
-    return P.declared_vs_recomputed_totals(_audit_all(spark, data_dir))
+    return P.declared_vs_recomputed_totals(_all_amount_rows(spark, data_dir))
 
 
 def approx_discrepancy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of the net difference per upload."""
-    return P.approx_discrepancy_quantiles(_audit_all(spark, data_dir))
+    return P.approx_discrepancy_quantiles(_all_amount_rows(spark, data_dir))
 
 
 # ----------------------------------------------------------- identity
@@ -463,6 +469,23 @@ def verdict_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.verdict_counts_by_period(_all_verdicts(spark, data_dir))
 
 
+def quarantine_reason_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable lines per upload date, reason and field, to watch file quality."""
+    return P.quarantine_reason_trend(_staged(spark, data_dir), read_loads(spark, data_dir))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed against paid amounts per user code and month."""
+    staged = _staged(spark, data_dir)
+    payments = staged.unionByName(read_payment_fields(spark, data_dir))
+    return M.reconcile(B.all_adjustment_records(staged), M.payments(payments))
+
+
+def unreadable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the payment files that reconciliation leaves out, for review."""
+    return M.unreadable(read_payment_fields(spark, data_dir))
+
+
 def dane_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and declared net per department and city code."""
     return P.dane_code_profile(_all_records(spark, data_dir))

@@ -20,9 +20,12 @@ from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators import rules as V
 from auditkit.operators.fields import CORRUPT, extract_json_fields
-from auditkit.operators.staging import active_loads, live_status
+from auditkit.operators.staging import active_loads, keep_live_rows, live_status
 from auditkit.plans import billing as B
 
+# Ranges of 8^0 to 8^7 days; the last is longer than half of all years a date can have.
+LEVELS = 8
+
 FLAG_COLUMNS = ["aud_arch_ok_9", "aud_arch_ok_11", "aud_arch_ok_12", "aud_arch_ok_13"]
 
 
@@ -408,37 +411,26 @@ def registry_conflicts(loads: DataFrame) -> DataFrame:
 def reuploaded_loads(staged: DataFrame) -> DataFrame:
     """Uploads whose distinct (linea, valor) set equals a lower upload's.
 
-    Each upload gets an order-independent fingerprint from the distinct
-    (linea, hashes of valor) of its lines, so only narrow hash rows are
-    shuffled for the whole table. Uploads with equal fingerprints are then
-    compared exactly, text against text, and only their lines carry the
-    payload text. The result does not rest on hashes being unique.
+    Each upload gets an order-independent fingerprint from its distinct lines'
+    SHA-256 digests, so the whole table is shuffled without its texts. Only
+    uploads with equal fingerprints are compared text by text, each with the
+    lowest of them.
     """
-    h = staged.select("load_id", "linea",
-                      F.xxhash64("valor").alias("h1"), F.hash("valor").alias("h2")).distinct()
-    term1 = F.xxhash64("linea", "h1", "h2").cast("decimal(38,0)")
-    term2 = F.hash("h2", "linea", "h1").cast("decimal(38,0)")
-    fp = h.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"), F.sum(term1).alias("f1"),
-                                  F.sum(term2).alias("f2"))
-    a, b = fp.alias("a"), fp.alias("b")
-    cand = a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.f1") == F.col("b.f1"))
-                  & (F.col("a.f2") == F.col("b.f2")) & (F.col("a.load_id") < F.col("b.load_id"))) \
-        .select(F.col("a.load_id").alias("orig"), F.col("b.load_id").alias("load_id"))
-    involved = cand.select(F.col("orig").alias("load_id")).union(cand.select("load_id")).distinct()
-    pairs = staged.join(involved, "load_id", "left_semi").select("load_id", "linea", "valor").distinct()
-    sizes = pairs.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
-    pb = pairs.join(cand, "load_id")
-    pa = pairs.select(F.col("load_id").alias("orig"), F.col("linea").alias("la"),
-                      F.col("valor").alias("va"))
-    same = pb.join(pa, (pb["orig"] == pa["orig"]) & (pb["linea"] == pa["la"])
-                   & pb["valor"].eqNullSafe(pa["va"])) \
-        .groupBy(pb["load_id"], pb["orig"]).agg(F.count(F.lit(1)).alias("m"))
-    nb = sizes.select(F.col("load_id"), F.col("n").alias("nb"))
-    na = sizes.select(F.col("load_id").alias("orig"), F.col("n").alias("na"))
-    verified = same.join(nb, "load_id").join(na, "orig") \
-        .where((F.col("m") == F.col("nb")) & (F.col("na") == F.col("nb")))
-    return verified.groupBy("load_id").agg(F.min("orig").alias("original_load_id"),
-                                           F.first("nb").alias("lines"))
+    digests = staged.select("load_id", "linea", F.unhex(F.sha2("valor", 256)).alias("digest")).distinct()
+    terms = [F.sum(F.xxhash64(F.lit(i), "linea", "digest").cast("decimal(38,0)")).alias(f"f{i}") for i in range(2)]
+    prints = digests.groupBy("load_id").agg(F.count("*").alias("lines"), *terms)
+    same_print = ["lines", "f0", "f1"]
+    copies = prints.join(prints.groupBy(*same_print).agg(F.min("load_id").alias("original_load_id")), same_print) \
+        .where("original_load_id < load_id").select("load_id", "original_load_id", "lines")
+
+    texts = lambda ids: staged.join(ids, "load_id").select(*ids.columns, "linea", "valor").distinct()
+    copied = texts(copies)
+    original = texts(copies.select(F.col("original_load_id").alias("load_id")).distinct()).select(
+        F.col("load_id").alias("of"), F.col("linea").alias("at"), F.col("valor").alias("original_valor"))
+    equal = copied.join(original, (F.col("original_load_id") == F.col("of")) & F.col("linea").eqNullSafe(F.col("at"))
+                        & F.col("valor").eqNullSafe(F.col("original_valor")))
+    return equal.groupBy(*copies.columns).agg(F.count("*").alias("equal_lines")) \
+        .where("equal_lines = lines").select(*copies.columns)
 
 
 def late_adjustments(records: DataFrame, loads: DataFrame, min_months: int = 3) -> DataFrame:
@@ -531,37 +523,68 @@ def dane_code_profile(records: DataFrame) -> DataFrame:
     ).withColumn("valid_code", valid)
 
 
+def covering_ranges(start: Column, end: Column) -> Column:
+    """The fewest aligned ranges of 1, 8, 64, ... days that make up a period, as (level, cell).
+
+    Days are numbered from 0. A month takes up to 18 ranges and 9,999 years take under 100.
+    """
+    inner = [(F.ceil(start / 8 ** level), F.floor((end + 1) / 8 ** level)) for level in range(LEVELS)]
+
+    def cells(level: int, first: Column, stop: Column) -> Column:
+        found = F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(found, lambda cell: F.struct(F.lit(level).alias("level"), cell.alias("cell")))
+    parts = []
+    for level, (first, stop) in enumerate(inner):
+        if level + 1 == LEVELS:
+            parts.append(cells(level, first, stop))
+            continue
+        # What whole ranges of the next level hold is left to them.
+        above, above_stop = inner[level + 1]
+        held = above < above_stop
+        parts += [cells(level, first, F.when(held, above * 8).otherwise(stop)),
+                  cells(level, F.when(held, above_stop * 8).otherwise(stop), stop)]
+    return F.concat(*parts)
+
+
 def overlapping_adjustment_periods(records: DataFrame) -> DataFrame:
     """Pairs of lines of one upload charging the same beneficiary and type
     for overlapping days.
 
     Two inclusive periods overlap exactly when one starts on a day the
-    other covers. Each record is listed under every day it covers and
-    matched with the records *starting* on that day, so every candidate is
-    a real overlap and the work grows with the covered days and the pairs
-    found, never with all pairs of a beneficiary's lines.
+    other covers. Each record is listed under the ranges of days that make up
+    its period and matched with the records that *start* within these, so
+    every candidate is a real overlap. A record's rows grow with the logarithm
+    of its length, and no beneficiary's lines are all paired with each other.
     """
     keys = ["load_id", "ben_tipo_id", "ben_id", "nov_tipo"]
     s, e = F.col("nov_fec_ini_periodo"), F.col("nov_fec_fin_periodo")
-    base = records.where(K.all_set(keys + ["nov_fec_ini_periodo", "nov_fec_fin_periodo"])
-                         & (s <= e)).select(*keys, "linea", s.alias("s"), e.alias("e")).distinct()
-    cover = base.withColumn("d", F.explode(F.sequence("s", "e")))
-    start = base.withColumn("d", F.col("s"))
-    c, st = cover.alias("c"), start.alias("st")
-    cond = [F.col(f"c.{k}") == F.col(f"st.{k}") for k in keys] + [
-        F.col("c.d") == F.col("st.d"), F.col("c.linea") != F.col("st.linea")]
-    pairs = c.join(st, cond)
-    la = F.least(F.col("c.linea"), F.col("st.linea"))
-    lb = F.greatest(F.col("c.linea"), F.col("st.linea"))
-    days = (F.datediff(F.least(F.col("c.e"), F.col("st.e")),
-                       F.greatest(F.col("c.s"), F.col("st.s"))) + 1).cast("int")
-    out = pairs.select(F.col("c.load_id").alias("load_id"), la.alias("linea_a"),
-                       lb.alias("linea_b"), F.col("c.ben_tipo_id").alias("ben_tipo_id"),
-                       F.col("c.ben_id").alias("ben_id"), F.col("c.nov_tipo").alias("nov_tipo"),
-                       days.alias("overlap_days"))
-    return out.groupBy("load_id", "linea_a", "linea_b").agg(
-        F.first("ben_tipo_id").alias("ben_tipo_id"), F.first("ben_id").alias("ben_id"),
-        F.first("nov_tipo").alias("nov_tipo"), F.max("overlap_days").alias("overlap_days"))
+    day = lambda date: F.datediff(date, F.lit("0001-01-01").cast("date"))
+    base = records.where(K.all_set(keys + ["nov_fec_ini_periodo", "nov_fec_fin_periodo"]) & (s <= e)) \
+        .select(*keys, "linea", day(s).alias("s"), day(e).alias("e")).distinct()
+    cover = base.select("*", F.inline(covering_ranges(F.col("s"), F.col("e"))))
+    starts = base.select(*keys, F.col("linea").alias("other"), F.col("s").alias("other_s"), F.col("e").alias("other_e"), F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.floor(F.col("s") / 8 ** level).alias("cell")) for level in range(LEVELS)])))
+    days = F.least("e", "other_e") - F.greatest("s", "other_s") + 1
+    return cover.join(starts, [*keys, "level", "cell"]).where("linea <> other") \
+        .groupBy("load_id", F.least("linea", "other").alias("linea_a"), F.greatest("linea", "other").alias("linea_b"),
+                 "ben_tipo_id", "ben_id", "nov_tipo") \
+        .agg(F.max(days).cast("int").alias("overlap_days"))
+
+
+def quarantine_reason_trend(staged: DataFrame, loads: DataFrame) -> DataFrame:
+    """Quarantined lines per upload date, reason and field, beside all live lines of that date.
+
+    An upload's date is that of its earliest registry row; uploads without one
+    share the NULL date.
+    """
+    dates = loads.groupBy("load_id").agg(F.to_date(F.min("fecha_carga")).alias("fecha"))
+    live = keep_live_rows(staged).groupBy("load_id").agg(F.count("*").alias("n")) \
+        .join(dates, "load_id", "left").groupBy(F.col("fecha").alias("live_fecha")).agg(F.sum("n").alias("live_rows"))
+    unreadable = B.quarantined_lines(staged).groupBy("load_id", "reason", "field").agg(F.count("*").alias("n")) \
+        .join(dates, "load_id", "left").groupBy("fecha", "reason", "field") \
+        .agg(F.sum("n").alias("lines"), F.count("load_id").alias("loads"))
+    return unreadable.join(live, F.col("fecha").eqNullSafe(F.col("live_fecha"))) \
+        .select("fecha", "reason", "field", "lines", "loads", "live_rows")
 
 
 # ----------------------------------------------------- approximations

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD_FIELDS_SCHEMA = T.StructType([
@@ -27,6 +28,10 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("fecha_carga", T.TimestampType()),
 ])
 
+# The stored upload times carry no time zone.
+STORED_LOADS_SCHEMA = T.StructType([
+    T.StructField(f.name, T.TimestampNTZType() if f.name == "fecha_carga" else f.dataType) for f in LOADS_SCHEMA.fields])
+
 AFFILIATE_UPDATES_SCHEMA = T.StructType([
     T.StructField("codigo", T.StringType()),
     T.StructField("cod_tip_id_ben", T.StringType()),
@@ -54,10 +59,12 @@ def read_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The registry may store its timestamp without a zone; read it as given.
-    df = spark.read.parquet(table_path(data_dir, "loads"))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name)
-                       for f in LOADS_SCHEMA.fields])
+    df = _read(spark, data_dir, "loads", STORED_LOADS_SCHEMA)
+    return df.withColumn("fecha_carga", F.col("fecha_carga").cast("timestamp"))
+
+
+def read_payment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "payment_fields", LOAD_FIELDS_SCHEMA)
 
 
 def read_affiliate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
