@@ -20,7 +20,8 @@ from auditkit.plans import billing as B
 from auditkit.plans import payments as M
 from auditkit.plans import reports as P
 from auditkit.session import job_dir
-from auditkit.sources import read_affiliate_updates, read_load_fields, read_loads, read_payment_fields
+from auditkit.sources import (read_affiliate_updates, read_base_age_groups, read_load_fields, read_loads,
+                              read_payment_fields)
 from auditkit.streaming import jobs as S
 from auditkit.streaming import store
 
@@ -486,6 +487,13 @@ def unreadable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.unreadable(read_payment_fields(spark, data_dir))
 
 
+def holder_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries billed per holder and month, and those that disagree with the base."""
+    staged, loads = _staged(spark, data_dir), read_loads(spark, data_dir)
+    return P.holder_family_report(B.all_adjustment_records(staged), B.beneficiary_base_snapshot(staged, loads, skip_unreadable=True),
+                                  read_base_age_groups(spark, data_dir))
+
+
 def dane_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and declared net per department and city code."""
     return P.dane_code_profile(_all_records(spark, data_dir))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditkit.functions import amounts as A
-from auditkit.functions.text import full_match, unambiguous_key
+from auditkit.functions.text import blank_to_null, full_match, unambiguous_key
 from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators import rules as V
@@ -514,6 +514,30 @@ def verdict_counts_by_period(verdicts: DataFrame) -> DataFrame:
         F.sum(F.when(~ok, 1).otherwise(0)).cast("long").alias("no_ok_lines"))
 
 
+def holder_family_report(records: DataFrame, snapshot: DataFrame, age_groups: DataFrame) -> DataFrame:
+    """Per holder and billing month, the user codes billed and those that the base doesn't know or contradicts.
+
+    A code's age groups are those sent along with the upload that its snapshot
+    row comes from. Where the base has no value, nothing is contradicted.
+    """
+    holder = ["tit_tipo_id", "tit_id", "anio", "mes"]
+    listed = age_groups.select("load_id", blank_to_null(F.col("codigo")).alias("cod_usuario"), blank_to_null(F.col("grupo_etario")).alias("group")) \
+        .groupBy("load_id", "cod_usuario").agg(F.collect_set("group").alias("groups"))
+    base = snapshot.join(listed, ["load_id", "cod_usuario"], "left").select("cod_usuario", "ben_tipo_id_base", "ben_id_base", "groups")
+    billed = records.where(K.all_set([*holder, "cod_usuario"])) \
+        .select(*holder, "cod_usuario", "ben_tipo_id", "ben_id", "nov_grupo_etario").distinct()
+    found = R.lookup(R.with_code_key(billed, row_id=("tit_id",)), base, "cod_usuario", ["ben_tipo_id_base", "ben_id_base", "groups"], found_col="in_base")
+    differs = lambda declared, known: F.col(known).isNotNull() & ~F.col(declared).eqNullSafe(F.col(known))
+    other_age = (F.size("groups") > 0) & ~F.coalesce(F.array_contains("groups", F.col("nov_grupo_etario")), F.lit(False))
+
+    def codes(where: Column, name: str) -> Column:
+        return F.array_sort(F.collect_set(F.when(where, F.col("cod_usuario")))).alias(name)
+    return found.groupBy(*holder).agg(
+        codes(F.lit(True), "beneficiaries"), codes(F.col("in_base") == 0, "not_in_base"),
+        codes(differs("ben_tipo_id", "ben_tipo_id_base") | differs("ben_id", "ben_id_base"), "identity_mismatches"),
+        codes(other_age, "age_mismatches"))
+
+
 def dane_code_profile(records: DataFrame) -> DataFrame:
     valid = F.coalesce(full_match(F.col("ser_dpto"), B.DEPARTMENT_PATTERN)
                        & full_match(F.col("ser_ciudad"), B.CITY_PATTERN), F.lit(False))

@@ -32,6 +32,12 @@ LOADS_SCHEMA = T.StructType([
 STORED_LOADS_SCHEMA = T.StructType([
     T.StructField(f.name, T.TimestampNTZType() if f.name == "fecha_carga" else f.dataType) for f in LOADS_SCHEMA.fields])
 
+BASE_AGE_GROUPS_SCHEMA = T.StructType([
+    T.StructField("load_id", T.LongType()),
+    T.StructField("codigo", T.StringType()),
+    T.StructField("grupo_etario", T.StringType()),
+])
+
 AFFILIATE_UPDATES_SCHEMA = T.StructType([
     T.StructField("codigo", T.StringType()),
     T.StructField("cod_tip_id_ben", T.StringType()),
@@ -63,6 +69,10 @@ def read_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("fecha_carga", F.col("fecha_carga").cast("timestamp"))
 
 
+def read_base_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "base_age_groups", BASE_AGE_GROUPS_SCHEMA)
+
+
 def read_payment_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "payment_fields", LOAD_FIELDS_SCHEMA)
 

@@ -1,4 +1,4 @@
-"""Payments against billed amounts, and the quarantine's trend, on rows made up for the tests."""
+"""Payments and reports across uploads, on rows made up for the tests."""
 
 import json
 from datetime import date
@@ -8,7 +8,7 @@ from auditkit.operators.fields import FieldSpec, extract_json_fields
 from auditkit.plans import billing as B
 from auditkit.plans import payments as M
 from auditkit.plans import reports as P
-from tests.builders import payload, registry, staged
+from tests.builders import base_payload, payload, registry, staged
 
 
 def pay(code, amount, day="2024-03-15", reference="R1"):
@@ -58,3 +58,14 @@ def test_an_open_ended_period_takes_few_rows(spark):
 def test_copies_of_an_upload_name_the_lowest(spark):
     rows = [(load, line, 1, text) for load in (3, 5, 8) for line, text in ((1, "a"), (2, None))] + [(4, 1, 1, "a"), (4, 2, 1, "b"), (5, 1, 0, "a")]
     assert {tuple(r) for r in P.reuploaded_loads(staged(spark, rows)).collect()} == {(5, 3, 2), (8, 3, 2)}
+
+
+def test_holder_family_report(spark):
+    codes = {"U1": {}, "U2": {"ben_id": "999"}, "U3": {"nov_grupo_etario": None}, "U4": {"nov_grupo_etario": "MAYOR"}, "U5": {}}
+    lines = [(1, i, 1, payload(cod_usuario=code, **changes)) for i, (code, changes) in enumerate(codes.items())]
+    base = [(10, i, 1, base_payload(code)) for i, code in enumerate(["U1", "U2", "U3", "U4"])] + [(10, 9, 1, "{")]
+    ages = spark.createDataFrame([(10, " U1 ", "ADULTO"), (10, "U1", "JOVEN"), (10, "U2", " "), (10, "U3", "ADULTO"), (11, "U4", "JOVEN"), (10, None, "JOVEN")],
+                                 "load_id long, codigo string, grupo_etario string")
+    rows = staged(spark, lines + lines + base)
+    report = P.holder_family_report(B.all_adjustment_records(rows), B.beneficiary_base_snapshot(rows, registry(spark), skip_unreadable=True), ages)
+    assert [tuple(r) for r in report.collect()] == [("CC", "100", 2024, 3, ["U1", "U2", "U3", "U4", "U5"], ["U5"], ["U2"], ["U3"])]
