@@ -3,7 +3,7 @@
 The earliest occurrence of a line stays: the one in the document with the
 smallest id, and there the first. Two lines within one word's edit of each
 other are found through their deletion neighbourhoods: all forms of a line
-with one word left out are hashed, equal forms meet, and the forms themselves
+with one word left out are hashed, equal forms meet, and the lines themselves
 are compared. Since one edit leaves one half of a line as it was, only lines
 that share a half with a different line need such forms.
 """
@@ -21,6 +21,15 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def end_keys(line: Column, words: int) -> Column:
+    """Hashes of a line's first and last ``words`` words.
+
+    One edit leaves one end of a line as it was, so two lines of at least
+    twice as many words that are within one word's edit share a key.
+    """
+    return F.array(*[F.xxhash64(F.lit(end), F.call_function("substring_index", line, F.lit(" "), F.lit(end * words))) for end in (1, -1)])
+
+
 def half_keys(line: Column) -> Column:
     """Hashes that two lines within one word's edit share at least one of.
 
@@ -36,27 +45,12 @@ def half_keys(line: Column) -> Column:
     return F.array(*[key for m in (n - 1, n) for key in (part(m, "first", half(m)), part(m, "last", half(m) - m))])
 
 
-def deletion_forms(words: Column) -> Column:
-    """Array of (role, form): the line whole, and with each word left out.
-
-    Forms in which two lines with one word replaced are equal name the place
-    left out (``role`` 0). Where one line has a word more, the shorter one
-    whole (1) equals a form of the longer one (2).
-    """
-    def of(w: Column) -> Column:
-        n = F.size(w)
-        less = F.transform(F.sequence(F.lit(1), n), lambda i: F.struct(i.alias("at"), F.array_join(
-            F.concat(F.slice(w, F.lit(1), i - 1), F.slice(w, i + 1, n)), " ").alias("rest")))
-        replaced = F.transform(less, lambda x: F.struct(F.lit(0).alias("role"), F.concat_ws(" ", x["at"], n, x["rest"]).alias("form")))
-        longer = F.transform(less, lambda x: F.struct(F.lit(2).alias("role"), F.concat_ws(" ", F.lit("0"), n - 1, x["rest"]).alias("form")))
-        whole = F.array(F.struct(F.lit(1).alias("role"), F.concat_ws(" ", F.lit("0"), n, F.array_join(w, " ")).alias("form")))
-        return F.concat(replaced, longer, whole)
-    return _bind(words, of)
-
-
 def deletion_keys(words: Column) -> Column:
-    """Array of (role, key), a hash for every form of ``deletion_forms``, without writing the forms out.
+    """Array of (role, key): hashes of the line whole, and of the line with each word left out.
 
+    Two lines with one word replaced share a key that names the place left
+    out (``role`` 0). Where one line has a word more, the shorter one whole (1)
+    has the key of a form of the longer one (2). No form is written out.
     A form's hash combines those of its words and their places in it. Moving
     the gap by one word changes two of them, so all forms of a line take one pass.
     """
@@ -77,12 +71,20 @@ def deletion_keys(words: Column) -> Column:
 
 
 def within_one_word(a: Column, b: Column) -> Column:
-    """Whether one text becomes the other by replacing, inserting or deleting one word."""
-    def forms(text: Column, roles: list[int]) -> Column:
-        # Two forms meet in role 0, or in role 1 of the shorter text and 2 of the longer one.
-        return F.transform(deletion_forms(F.split(text, " ")), lambda f: F.concat_ws(
-            " ", F.element_at(F.array(*map(F.lit, roles)), f["role"] + 1), f["form"]))
-    return F.arrays_overlap(forms(a, [0, 1, 2]), forms(b, [0, 2, 1]))
+    """Whether one text becomes the other by replacing, inserting or deleting one word.
+
+    That is so when the words that both begin with and those that both end
+    with make up all but one word of the longer text.
+    """
+    def in_common(x: Column, y: Column) -> Column:
+        # The first position without two equal words; the shorter text's missing words are null.
+        return F.array_position(F.concat(F.zip_with(x, y, lambda v, w: v.eqNullSafe(w)), F.array(F.lit(False))), False) - 1
+
+    def near(both: Column) -> Column:
+        x, y = both["x"], both["y"]
+        most = F.greatest(F.size(x), F.size(y))
+        return (F.abs(F.size(x) - F.size(y)) <= 1) & (in_common(x, y) + in_common(F.reverse(x), F.reverse(y)) >= most - 1)
+    return _bind(F.struct(F.split(a, " ").alias("x"), F.split(b, " ").alias("y")), near)
 
 
 def _small_side(rows: DataFrame, max_rows: int) -> DataFrame:
@@ -91,6 +93,12 @@ def _small_side(rows: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def _sharing(keyed: DataFrame, max_rows: int) -> DataFrame:
+    """The ``line_hash`` of every line with a ``key`` that a different line has too."""
+    shared = keyed.groupBy("key").agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most")).where("least <> most").select("key")
+    return _small_side(keyed.join(_small_side(shared, max_rows), "key", "left_semi").select("line_hash").distinct(), max_rows)
+
+
 def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_words: int = 10, max_broadcast_rows: int = 500_000) -> DataFrame:
     """The distinct lines, as (``line_id``, ``first``, ``stays``).
 
@@ -104,13 +112,13 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     checkpoint_root(lines.sparkSession)
     place = F.struct(*order)
     digest = F.unhex(F.md5(line))
-    long_lines = lines.where(F.length(line) - F.length(F.replace(F.col(line), F.lit(" "), F.lit(""))) >= near_words - 1)
-    halves = long_lines.select(F.xxhash64(line).alias("line_hash"), F.explode(half_keys(F.col(line))).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most")).where("least <> most").select("half")
-    suspects = halves.join(_small_side(shared, max_broadcast_rows), "half", "left_semi").select("line_hash").distinct()
-    texts = long_lines.select(F.xxhash64(line).alias("line_hash"), F.col(line).alias("line"), place.alias("place")) \
-        .join(_small_side(suspects, max_broadcast_rows), "line_hash", "left_semi") \
-        .groupBy("line").agg(F.min("place").alias("first")).checkpoint()
+    has_enough_words = F.call_function("substring_index", F.col(line), F.lit(" "), F.lit(near_words - 1)) != F.col(line)
+    long_lines = lines.where(has_enough_words).select(F.xxhash64(line).alias("line_hash"), F.col(line).alias("line"), place.alias("place"))
+    # Cheap keys narrow all lines down, closer ones what is left.
+    by_ends = _sharing(long_lines.select("line_hash", F.explode(end_keys(F.col("line"), near_words // 2)).alias("key")), max_broadcast_rows)
+    texts = long_lines.join(by_ends, "line_hash", "left_semi").groupBy("line_hash", "line").agg(F.min("place").alias("first")).checkpoint()
+    by_halves = _sharing(texts.select("line_hash", F.explode(half_keys(F.col("line"))).alias("key")), max_broadcast_rows)
+    texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first").checkpoint()
 
     # The earliest line for each key and role; no pairs are formed within a key.
     forms = texts.select("first", F.explode(deletion_keys(F.split("line", " "))).alias("f")).select("first", "f.role", "f.key")
