@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from auditkit.session import checkpoint_root
 
+#: What a line with a word has.
+WORD = r"[\p{L}\p{N}]"
+
 
 def _bind(value: Column, use) -> Column:
     """``use(value)``, with the value worked out once although ``use`` names it several times."""
@@ -137,8 +140,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     """``docs`` without lines seen earlier in the corpus, and without documents that consist of such lines.
 
     Lines of fewer than ``min_chars`` characters (headings, list marks, blank
-    lines) are left alone. A document goes when it had longer lines and all of
-    them were repeats. Documents with null ids come last in the order; of
+    lines) are left alone. A document goes when lines were taken from it and no
+    line with a word is left. Documents with null ids come last in the order; of
     whole rows that repeat, one keeps its lines. Null texts stay as they are.
     A column ``n_chars``, if there is one, is brought up to date.
     """
@@ -155,7 +158,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
         .withColumn("lines", F.transform(F.split(whole, "\n"), lambda line, at: F.struct(
             line.alias("line"), (F.length(line) < min_chars).alias("short"), at.alias("at"))))
     stay = F.filter("lines", lambda x: x["short"] | F.coalesce(F.array_contains("kept_lines", x["at"]), F.lit(False)))
-    found = found.where(whole.isNull() | F.col("kept_lines").isNotNull() | ~F.exists("lines", lambda x: ~x["short"]))
+    found = found.where(whole.isNull() | F.col("kept_lines").isNotNull() | ~F.exists("lines", lambda x: ~x["short"])
+                        | F.exists("lines", lambda x: x["short"] & x["line"].rlike(WORD)))
     new_text = F.when(whole.isNotNull(), F.array_join(F.transform(stay, lambda x: x["line"]), "\n"))
     out = found.select(F.col("doc").withField(text, new_text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
