@@ -103,6 +103,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     A group whose ids are all null has a null component. ``keep`` names
     further columns of ``docs`` to return.
     """
+    return _rooted_groups(docs, id_column, text, shingle_words, max_bits, keep).drop("root")
+
+
+def _rooted_groups(docs: DataFrame, id_column: str, text: str, shingle_words: int, max_bits: int, keep: tuple[str, ...]) -> DataFrame:
+    """``near_duplicate_groups`` with ``root``, a fingerprint that only one group has, whatever its ids are."""
     checkpoint_root(docs.sparkSession)
     prints = with_fingerprint(docs.select(id_column, text, *keep), text, "fingerprint", shingle_words) \
         .drop(text).checkpoint()
@@ -111,8 +116,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left") \
         .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root"))
     names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    members = rooted.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(members, "fingerprint").select(id_column, "fingerprint", "component_id", *keep)
+    members = rooted.join(names, "root").select("fingerprint", "component_id", "root")
+    return prints.join(members, "fingerprint").select(id_column, "fingerprint", "component_id", *keep, "root")
 
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -125,7 +130,7 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "
     # The document travels as one struct, so that no column name of its own can clash.
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text).alias("row"))
     texts = rows.select(F.col("doc").getField(id_column).alias("id"), F.col("doc").getField(text).alias("text"), "row")
-    groups = near_duplicate_groups(texts, "id", "text", shingle_words, max_bits, keep=("row",))
+    groups = _rooted_groups(texts, "id", "text", shingle_words, max_bits, ("row",))
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    kept = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.row").alias("row"))
     return rows.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
