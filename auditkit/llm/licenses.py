@@ -6,6 +6,10 @@ cannot reach a threshold t when one set is more than (2 - t) / t times the
 size of the other, so most templates are ruled out by their size alone. And a
 passage that reaches it shares so many pairs that it must hold one of a few
 telling words of the template; only passages with such a word are taken apart.
+
+A notice can also stand inside a longer line or block. So wherever the text has
+a telling word, the stretch of as many words as the template has, placed so that
+this word is where the template has it, is compared too.
 """
 
 from __future__ import annotations
@@ -53,10 +57,14 @@ TEMPLATES = {
 }
 
 
-def bigrams(text: Column) -> Column:
-    """Set of a text's pairs of neighbouring words; a single word pairs with nothing."""
-    words = F.array(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
-    return F.element_at(F.transform(words, lambda w: F.array_distinct(F.filter(
+def words_of(text: Column) -> Column:
+    """A text's words in lower case."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def bigrams(words: Column) -> Column:
+    """Set of the pairs of neighbouring words; a single word pairs with nothing."""
+    return F.element_at(F.transform(F.array(words), lambda w: F.array_distinct(F.filter(
         F.transform(w, lambda word, i: F.concat(word, F.lit(" "), F.get(w, i + 1))), lambda pair: pair.isNotNull()))), 1)
 
 
@@ -76,19 +84,55 @@ def telling_words(pairs: list[str], threshold: float) -> list[str]:
     return words
 
 
+def windows(text: Column, templates: list[tuple[str, list[str], list[str]]], threshold: float) -> Column:
+    """Matches (license, score, passage) of stretches as long as a template, around its telling words.
+
+    ``templates`` are given as licence, words and word pairs.
+    """
+    anchors: dict[str, list[Column]] = {}
+    for number, (_, words, pairs) in enumerate(templates):
+        telling = telling_words(pairs, threshold)
+        for at, word in enumerate(words):
+            if word in telling:
+                anchors.setdefault(word, []).append(F.struct(F.lit(number).alias("template"), F.lit(at).alias("at")))
+    places = F.create_map(*[x for word, found in anchors.items() for x in (F.lit(word), F.array(*found))])
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), F.array(*map(F.lit, pairs)).alias("pairs"))
+                      for name, words, pairs in templates])
+
+    def of(parts: Column) -> Column:
+        # Each part is a word and what parts it from the next.
+        word = lambda part: F.lower(F.regexp_extract(part, r"^[\p{L}\p{N}]+", 0))
+        begins = F.array_distinct(F.flatten(F.filter(F.transform(parts, lambda part, i: F.transform(
+            F.get(F.map_values(F.map_filter(places, lambda k, _: k == word(part))), F.lit(0)),
+            lambda a: F.struct(a["template"].alias("template"), F.greatest(i - a["at"], F.lit(0)).alias("begin")))), lambda x: x.isNotNull())))
+
+        def compare(b: Column) -> Column:
+            template = F.get(known, b["template"])
+            return F.element_at(F.transform(F.array(F.slice(parts, b["begin"] + 1, template["size"])), lambda w: F.element_at(F.transform(
+                F.array(bigrams(F.transform(w, word))), lambda pairs: F.struct(
+                    template["license"].alias("license"),
+                    (F.lit(2.0) * F.size(F.array_intersect(pairs, template["pairs"])) / (F.size(pairs) + F.size(template["pairs"]))).alias("score"),
+                    F.regexp_replace(F.array_join(w, ""), r"[^\p{L}\p{N}]+$", "").alias("passage"))), 1)), 1)
+        return F.filter(F.transform(begins, compare), lambda x: x["score"] >= threshold)
+    parts = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    return F.element_at(F.transform(F.array(parts), of), 1)
+
+
 def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list[str]] | None = None,
                   threshold: float = 0.8) -> DataFrame:
     """Add ``licenses``: per licence found, its best passage as (license, score, passage).
 
-    Passages are the text's lines, and the paragraphs that blank lines part,
-    for notices wrapped over lines. Sorted by licence; empty for null texts and
+    Passages are the text's lines, the paragraphs that blank lines part, for
+    notices wrapped over lines, and stretches of a template's length anywhere
+    in the text. Of equally good ones the first of these kinds counts. Sorted by licence; empty for null texts and
     texts without a notice. An existing column of this name is replaced.
     """
     templates = TEMPLATES if templates is None else templates
     flat = [(name, notice) for name, notices in sorted(templates.items()) for notice in notices]
     one = docs.sparkSession.range(1)
-    sets = one.select(*[bigrams(F.lit(notice)).alias(str(i)) for i, (_, notice) in enumerate(flat)]).first() if flat else []
-    sets = [(name, pairs) for (name, _), pairs in zip(flat, sets) if pairs]
+    taken = one.select(*[F.struct(words_of(F.lit(notice)), bigrams(words_of(F.lit(notice)))).alias(str(i)) for i, (_, notice) in enumerate(flat)]).first() if flat else []
+    whole = [(name, words, pairs) for (name, _), (words, pairs) in zip(flat, taken) if pairs]
+    sets = [(name, pairs) for name, _, pairs in whole]
     result = "array<struct<license:string,score:double,passage:string>>"
     docs = docs.drop("licenses")
     if not sets:
@@ -107,10 +151,11 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     lines = F.split(F.col(text), "\n")
     blocks = F.filter(F.split(F.col(text), r"\n[ \t]*\n"), lambda block: block.contains("\n"))
     passages = F.transform(F.filter(F.concat(lines, blocks), lambda p: F.lower(p).rlike(telling)),
-                           lambda p: F.struct(p.alias("passage"), bigrams(p).alias("pairs")))
-    found = F.array(F.flatten(F.transform(passages, lambda p: matches(p["passage"], p["pairs"]))))
+                           lambda p: F.struct(p.alias("passage"), bigrams(words_of(p)).alias("pairs")))
+    found = F.array(F.concat(F.flatten(F.transform(passages, lambda p: matches(p["passage"], p["pairs"]))), windows(F.col(text), whole, threshold)))
     # Inside a lambda ``all_found`` is a value; the expression itself would be worked out again for each match.
-    best = F.element_at(F.transform(found, lambda all_found: F.filter(all_found, lambda x: ~F.exists(
-        all_found, lambda y: (y["license"] == x["license"]) & (y["score"] > x["score"])))), 1)
+    best = F.element_at(F.transform(found, lambda all_found: F.filter(all_found, lambda x, i: ~F.exists(
+        F.transform(all_found, lambda y, j: (y["license"] == x["license"]) & ((y["score"] > x["score"]) | ((y["score"] == x["score"]) & (j < i)))),
+        lambda better: better))), 1)
     none = F.lit([]).cast(result)
-    return docs.withColumn("licenses", F.when(F.lower(F.col(text)).rlike(telling), F.array_sort(F.array_distinct(best))).otherwise(none))
+    return docs.withColumn("licenses", F.when(F.lower(F.col(text)).rlike(telling), F.array_sort(best)).otherwise(none))
