@@ -1,5 +1,8 @@
 """Removal of lines that repeat, exactly or with one word changed, across a corpus.
 
+In short lines, and those of few words, as in scripts without spaces, a word is
+too much of the line; there one character may differ.
+
 The earliest occurrence of a line stays: the one in the document with the
 smallest id, and there the first. Two lines within one word's edit of each
 other are found through their deletion neighbourhoods: all forms of a line
@@ -24,6 +27,25 @@ def _bind(value: Column, use) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def has_word(line: Column) -> Column:
+    """Whether a line has a letter or digit; most show it at once."""
+    return F.substring(line, 1, 20).rlike(WORD) | line.rlike(WORD)
+
+
+def has_words(line: Column, count: int) -> Column:
+    """Whether spaces part a line into at least ``count`` words."""
+    return F.call_function("substring_index", line, F.lit(" "), F.lit(count - 1)) != line
+
+
+def in_units(line: Column, min_words: int = 5, min_chars: int = 30) -> Column:
+    """The line itself if it has as many words and characters, or else its characters parted by spaces.
+
+    Each character is marked by a line feed, which no line has, so that it never equals a word.
+    """
+    characters = F.rtrim(F.regexp_replace(F.translate(line, " ", "\n"), r"(?s)(.)", "$1\n "))
+    return F.when(has_words(line, min_words) & (F.length(line) >= min_chars), line).otherwise(characters)
+
+
 def end_keys(line: Column, words: int) -> Column:
     """Hashes of a line's first and last ``words`` words.
 
@@ -48,6 +70,23 @@ def half_keys(line: Column) -> Column:
     return F.array(*[key for m in (n - 1, n) for key in (part(m, "first", half(m)), part(m, "last", half(m) - m))])
 
 
+def running_xor(start: Column, values: Column) -> Column:
+    """``start`` combined with all values before each place.
+
+    Growing an array copies it, so this is done in blocks of about the root of the array's size.
+    """
+    append = lambda found, value: F.concat(found, F.array(F.element_at(found, -1).bitwiseXOR(value)))
+
+    def of(v: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(v))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(v), step), lambda at: F.aggregate(
+            F.slice(v, at, step), F.array(F.lit(0).cast("long")), append))
+        return _bind(blocks, lambda b: _bind(F.aggregate(b, F.array(start), lambda found, block: append(found, F.element_at(block, -1))),
+                                             lambda before: F.flatten(F.transform(b, lambda block, i: F.transform(
+                                                 F.slice(block, F.lit(1), F.size(block) - 1), lambda x: x.bitwiseXOR(F.get(before, i)))))))
+    return _bind(values, of)
+
+
 def deletion_keys(words: Column) -> Column:
     """Array of (role, key): hashes of the line whole, and of the line with each word left out.
 
@@ -64,9 +103,7 @@ def deletion_keys(words: Column) -> Column:
         # Without its first word, every other word of the line moves one place forward.
         rest = xor(F.transform(F.slice(w, F.lit(2), n), lambda word, i: F.xxhash64(word, i)), F.lit(0).cast("long"))
         moves = F.transform(F.slice(w, F.lit(2), n), lambda word, i: F.xxhash64(F.get(w, i), i).bitwiseXOR(F.xxhash64(word, i)))
-        all_rests = F.aggregate(moves, F.array(rest), lambda found, move: F.concat(
-            found, F.array(F.element_at(found, -1).bitwiseXOR(move))))
-        keyed = F.transform(all_rests, lambda x, at: F.array(
+        keyed = F.transform(running_xor(rest, F.concat(moves, F.array(F.lit(0).cast("long")))), lambda x, at: F.array(
             F.struct(F.lit(0).alias("role"), F.xxhash64(at, n, x).alias("key")),
             F.struct(F.lit(2).alias("role"), F.xxhash64(F.lit(-1), n - 1, x).alias("key"))))
         return F.concat(F.flatten(keyed), F.array(F.struct(F.lit(1).alias("role"), F.xxhash64(F.lit(-1), n, whole).alias("key"))))
@@ -102,12 +139,13 @@ def _sharing(keyed: DataFrame, max_rows: int) -> DataFrame:
     return _small_side(keyed.join(_small_side(shared, max_rows), "key", "left_semi").select("line_hash").distinct(), max_rows)
 
 
-def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_words: int = 10, max_broadcast_rows: int = 500_000) -> DataFrame:
+def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_units: int = 10, max_broadcast_rows: int = 500_000) -> DataFrame:
     """The distinct lines, as (``line_id``, ``first``, ``stays``).
 
     ``line_id`` is a digest of the text and ``first`` the least ``order``
-    values among its occurrences. A line doesn't stay when it has at least
-    ``near_words`` words and an earlier one is one word's edit away. Each step
+    values among its occurrences. A line doesn't stay when an earlier one is
+    one edit away, of a word or, by ``in_units``, of a character in lines of at
+    least ``near_units`` characters. Each step
     folds equal keys into one row before rows move, so a line that a third of
     all documents have costs no more than others. Tables of up to
     ``max_broadcast_rows`` keys are sent to all tasks, larger ones are shuffled.
@@ -115,51 +153,50 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     checkpoint_root(lines.sparkSession)
     place = F.struct(*order)
     digest = F.unhex(F.md5(line))
-    has_enough_words = F.call_function("substring_index", F.col(line), F.lit(" "), F.lit(near_words - 1)) != F.col(line)
-    long_lines = lines.where(has_enough_words).select(F.xxhash64(line).alias("line_hash"), F.col(line).alias("line"), place.alias("place"))
-    # Cheap keys narrow all lines down, closer ones what is left.
-    by_ends = _sharing(long_lines.select("line_hash", F.explode(end_keys(F.col("line"), near_words // 2)).alias("key")), max_broadcast_rows)
+    long_lines = lines.where(F.length(line) >= near_units).select(F.xxhash64(line).alias("line_hash"), F.col(line).alias("line"), place.alias("place"))
+    units = in_units(F.col("line"))
+    # Cheap keys narrow all lines down, closer ones what is left. Lines of up to ten words are too short for the cheap ones.
+    ends = F.when(has_words(F.col("line"), 10) & (F.length("line") >= 30), end_keys(F.col("line"), 5)).otherwise(F.array().cast("array<bigint>"))
+    halves = F.when(~has_words(F.col("line"), 11) | (F.length("line") < 30), half_keys(units)).otherwise(F.array().cast("array<bigint>"))
+    by_ends = _sharing(long_lines.select("line_hash", F.explode(F.concat(ends, halves)).alias("key")), max_broadcast_rows)
     texts = long_lines.join(by_ends, "line_hash", "left_semi").groupBy("line_hash", "line").agg(F.min("place").alias("first")).checkpoint()
-    by_halves = _sharing(texts.select("line_hash", F.explode(half_keys(F.col("line"))).alias("key")), max_broadcast_rows)
+    by_halves = _sharing(texts.select("line_hash", F.explode(half_keys(units)).alias("key")), max_broadcast_rows)
     texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first").checkpoint()
 
     # The earliest line for each key and role; no pairs are formed within a key.
-    forms = texts.select("first", F.explode(deletion_keys(F.split("line", " "))).alias("f")).select("first", "f.role", "f.key")
+    forms = texts.select("first", F.explode(deletion_keys(F.split(units, " "))).alias("f")).select("first", "f.role", "f.key")
     met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
     earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
     pairs = forms.join(met, "key").select("first", earlier.alias("earlier")).where("earlier < first").distinct()
     late = pairs.join(texts, "first").join(texts.select(F.col("first").alias("earlier"), F.col("line").alias("earlier_line")), "earlier") \
-        .where(within_one_word(F.col("line"), F.col("earlier_line"))).select(F.unhex(F.md5("line")).alias("line_id")).distinct()
+        .where(within_one_word(units, in_units(F.col("earlier_line")))).select(F.unhex(F.md5("line")).alias("line_id")).distinct()
 
     distinct = lines.groupBy(digest.alias("line_id")).agg(F.min(place).alias("first"))
     return distinct.join(late.withColumn("late", F.lit(True)), "line_id", "left").select("line_id", "first", F.col("late").isNull().alias("stays"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
-                        min_chars: int = 30, near_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without lines seen earlier in the corpus, and without documents that consist of such lines.
 
-    Lines of fewer than ``min_chars`` characters (headings, list marks, blank
-    lines) are left alone. A document goes when lines were taken from it and no
-    line with a word is left. Documents with null ids come last in the order; of
-    whole rows that repeat, one keeps its lines. Null texts stay as they are.
+    Lines without a word (blank lines, rules, brackets) are left alone. A
+    document goes when it had lines with words and all of them were repeats.
+    Documents with null ids come last in the order; of whole rows that repeat,
+    one keeps its lines. Null texts stay as they are.
     A column ``n_chars``, if there is one, is brought up to date.
     """
     # The document travels as one struct, so that no column name of its own can clash.
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text).alias("row"))
     whole, row_id = F.col("doc").getField(text), F.col("doc").getField(id_column)
     lines = rows.select(row_id.isNull().alias("no_id"), row_id.alias("id"), "row",
-                        F.posexplode(F.split(whole, "\n")).alias("at", "line")).where(F.length("line") >= min_chars)
+                        F.posexplode(F.split(whole, "\n")).alias("at", "line")).where(has_word(F.col("line")))
     # A row's kept lines are at most its own lines, so the lists are as bounded as the texts.
-    kept = repeated_lines(lines, ["no_id", "id", "row", "at"], near_words=near_words).where("stays") \
+    kept = repeated_lines(lines, ["no_id", "id", "row", "at"]).where("stays") \
         .groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.at").alias("kept_lines"))
     found = rows.join(kept, "row", "left").withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))) \
         .withColumn("kept_lines", F.when(F.col("copy") == 1, F.col("kept_lines"))) \
-        .withColumn("lines", F.transform(F.split(whole, "\n"), lambda line, at: F.struct(
-            line.alias("line"), (F.length(line) < min_chars).alias("short"), at.alias("at"))))
-    stay = F.filter("lines", lambda x: x["short"] | F.coalesce(F.array_contains("kept_lines", x["at"]), F.lit(False)))
-    found = found.where(whole.isNull() | F.col("kept_lines").isNotNull() | ~F.exists("lines", lambda x: ~x["short"])
-                        | F.exists("lines", lambda x: x["short"] & x["line"].rlike(WORD)))
+        .withColumn("lines", F.transform(F.split(whole, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at"))))
+    stay = F.filter("lines", lambda x: F.coalesce(F.array_contains("kept_lines", x["at"]), F.lit(False)) | ~has_word(x["line"]))
+    found = found.where(whole.isNull() | F.col("kept_lines").isNotNull() | ~F.exists("lines", lambda x: has_word(x["line"])))
     new_text = F.when(whole.isNotNull(), F.array_join(F.transform(stay, lambda x: x["line"]), "\n"))
     out = found.select(F.col("doc").withField(text, new_text).alias("doc")).select("doc.*")
     if "n_chars" in docs.columns:
