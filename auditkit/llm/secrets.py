@@ -95,21 +95,46 @@ def train(samples: DataFrame, value: str = "value", is_random: str = "is_random"
     return [r - o for r, o in zip(log_likelihood(True), log_likelihood(False))]
 
 
-def randomness(value: Column, ratios: list[float]) -> Column:
-    """Log-likelihood ratio of a string, summed over its neighbouring characters."""
+def random_stretches(value: Column, ratios: list[float], margin: float) -> Column:
+    """Array of (start, end): the stretches of a string whose log-likelihood ratio reaches ``margin``.
+
+    The ratios of neighbouring characters are summed. Stretches start and end
+    with whole runs of letters and digits; at these places the sum starts anew
+    when it is below zero or by ``margin`` below its height.
+    """
     size = len(SYMBOLS) + 1
     # One literal that is parsed once per task, not thousands of expressions.
     table = F.split(F.lit(",".join(f"{r:.2f}" for r in ratios)), ",").cast("array<double>")
-    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("sum"))
-    return F.aggregate(_symbols(value), start, lambda s, c: F.struct(
-        c.alias("last"), (s["sum"] + F.coalesce(F.get(table, s["last"] * size + c), F.lit(0.0))).alias("sum")), lambda s: s["sum"])
+    none = F.lit([]).cast("array<struct<start:int,end:int>>")
+
+    def state(last, at, total, start, best, end, found) -> Column:
+        return F.struct(last.cast("int").alias("last"), at.cast("int").alias("at"), total.cast("double").alias("sum"), start.cast("int").alias("start"),
+                        best.cast("double").alias("best"), end.cast("int").alias("end"), found.alias("found"))
+
+    def closed(s: Column) -> Column:
+        return F.when(s["best"] >= margin, F.concat(s["found"], F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))).otherwise(s["found"])
+
+    def step(s: Column, c: Column) -> Column:
+        apart, higher = c > SYMBOLS.index("9") + 1, s["sum"] > s["best"]
+        over = apart & ((s["sum"] <= 0) | (s["sum"] <= s["best"] - margin))
+        total = s["sum"] + F.coalesce(F.get(table, s["last"] * size + c), F.lit(0.0))
+        new = lambda if_over, otherwise: F.when(over, if_over).otherwise(otherwise)
+        return state(new(F.lit(None), c), s["at"] + 1, new(F.lit(0.0), total), new(s["at"] + 1, s["start"]),
+                     new(F.lit(0.0), F.when(apart & higher, s["sum"]).otherwise(s["best"])),
+                     F.when(apart & higher, s["at"]).otherwise(s["end"]), new(closed(s), s["found"]))
+
+    def last(s: Column) -> Column:
+        higher = s["sum"] > s["best"]
+        return closed(state(s["last"], s["at"], s["sum"], s["start"], F.greatest(s["sum"], s["best"]), F.when(higher, s["at"]).otherwise(s["end"]), s["found"]))
+    zero = F.lit(0)
+    return F.aggregate(_symbols(value), state(F.lit(None), zero, zero, zero, zero, zero, none), step, last)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None, text: str = "text", margin: float = 12.0) -> DataFrame:
     """Add ``named_secrets`` and ``random_strings``, arrays of (kind, start, end, text).
 
-    Random strings are runs of 16 or more key characters that the models tell
-    from identifiers by at least ``margin`` and that no named secret overlaps.
+    Random strings are stretches, in runs of 16 or more key characters, that the
+    models tell from identifiers by at least ``margin`` and that no named secret overlaps.
     Null texts have neither. Existing columns with these names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -120,8 +145,11 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None, text: str = "text"
     found = docs.drop("named_secrets", "random_strings").withColumn("named_secrets", in_order)
     if ratios is None:
         return found.withColumn("random_strings", F.lit([]).cast(SPAN))
-    random = F.filter(find_spans(whole, "random", CANDIDATE), lambda s: (randomness(s["text"], ratios) >= margin) & ~F.exists(
-        "named_secrets", lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])))
+    stretches = F.flatten(F.transform(find_spans(whole, "random", CANDIDATE), lambda s: F.transform(
+        random_stretches(s["text"], ratios, margin), lambda x: F.struct(
+            s["kind"].alias("kind"), (s["start"] + x["start"]).alias("start"), (s["start"] + x["end"]).alias("end"),
+            F.substring(s["text"], x["start"] + 1, x["end"] - x["start"]).alias("text")))))
+    random = F.filter(stretches, lambda s: ~F.exists("named_secrets", lambda n: (n["start"] < s["end"]) & (s["start"] < n["end"])))
     return found.withColumn("random_strings", random)
 
 
