@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditkit.llm import fingerprints, language, licenses, lines, mixing, packing, quality, secrets, simhash, toxicity
+from auditkit.llm import fingerprints, language, licenses, lines, mixing, negatives, neighbours, packing, quality, secrets, simhash, toxicity, whitening
+from auditkit.llm.labelled import draw_labelled
+from auditkit.llm.vectors import fixed_point
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the share that is never learned from, by hash of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document, linked at three bits or fewer."""
     groups = simhash.near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_bits=3)
@@ -61,9 +68,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of the documents, by hash of the id, is never learned from."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.train(docs.where(~held_out).join(labels, "doc_id"))
+    held_out = _held_out(4, 2)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = toxicity.train(draw_labelled(docs, labels, "toxic", max_rows=20_000))
     return toxicity.score(docs, model, output="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -71,7 +78,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document; a third of the documents, by hash of the id, is never learned from."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    held_out = _held_out(3, 1)
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score"))
@@ -80,8 +87,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document, whether it fails the base rules, and whether it is kept."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    model = quality.train(docs.join(labels, "doc_id"))
+    model = quality.train(draw_labelled(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), "quality", max_rows=4_000))
     return quality.rate(docs, model).select("doc_id", *[F.col("quality").getField(c).alias(c) for c in (*quality.COUNTS, "base_failed", "kept", "probability")])
 
 
@@ -91,3 +97,35 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
     """
     return packing.pack(_documents(spark, data_dir), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its labelled neighbours; a fifth of the documents, by hash of the id, is never learned from."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = _held_out(5, 0)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    model = neighbours.train(draw_labelled(docs, labels, "quality", max_rows=8_000))
+    return neighbours.score(docs, model, output="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on its first eight principal components, scaled to variance 1: a row for each of them."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        "vec_id", fixed_point(F.col("embedding"), scale=1024, offset=100_000).alias("vector")).where("vector is not null")
+    model = whitening.fit(vectors, components=8)
+    rows = whitening.whiten(vectors, model).select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("at", "whitened"))
+    shares = F.array(*map(F.lit, map(float, model.explained))).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(shares, F.col("at")).alias("explained"), F.lit(model.identity_error).cast("double").alias("identity_error"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of a hundredth of the embeddings, for the five nearest of the same label each.
+
+    A seventh of the labels, by id, is moved to the next class first.
+    """
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        fixed_point(F.col("embedding"), scale=256, bits=28).alias("vector"))
+    return negatives.mine(rows, rows.where(F.col("id") % 100 == 0), positives=5, negatives=5, percent=(80, 100))
