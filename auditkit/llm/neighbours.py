@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from auditkit.llm.textarrays import SPACES, code_points, pieces_of, run_hashes, runs, table_of
 
-WORDS, SHAPES = 3072, 1024  # hashed features; two more count words that repeat the one before, and all-capital words
+WORDS, SHAPES = 1536, 510  # hashed features; two more count words that repeat the one before, and all-capital words
 FEATURES = WORDS + SHAPES + 2
 DIRECTIONS = 32
 SHARPNESS = 16  # a neighbour votes with this power of its cosine
@@ -94,7 +94,7 @@ def _main_directions(rows: np.ndarray, n: int) -> np.ndarray:
     return (draw @ turn[:, ::-1])[:, :n]
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality", id_column: str = "doc_id", max_rows: int = 8000,
+def train(labelled: DataFrame, text: str = "text", label: str = "quality", id_column: str = "doc_id", max_rows: int = 6000,
           voters: int = 15) -> Neighbours | None:
     """Locate about ``max_rows`` labelled documents, drawn by hash of the id.
 
@@ -112,11 +112,14 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality", id_co
     sample = drawn.mapInArrow(measure, "label int, draw long, x binary").toPandas().sort_values(["draw", "label", "x"])
     if not len(sample):
         return None
-    x = np.frombuffer(b"".join(sample["x"]), np.float16).reshape(len(sample), -1).astype(np.float32)
+    x = np.empty((len(sample), FEATURES), np.float32)
+    for row, found in zip(x, sample["x"]):
+        row[:] = np.frombuffer(found, np.float16)
     weights = np.log((1 + len(x)) / (1 + (x > 0).sum(0))).astype(np.float32) + 0.1
-    directions = _main_directions(_units(x * weights), DIRECTIONS)
-    model = Neighbours(weights, directions, np.zeros((0, 0)), sample["label"].to_numpy(dtype=np.float32), voters)
-    return Neighbours(weights, directions, model.locate(x), model.labels, voters)
+    x *= weights
+    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+    directions = _main_directions(x, DIRECTIONS)
+    return Neighbours(weights, directions, _units(x @ directions), sample["label"].to_numpy(dtype=np.float32), voters)
 
 
 def score(docs: DataFrame, model: Neighbours | None, text: str = "text", output: str = "quality") -> DataFrame:

@@ -104,7 +104,7 @@ def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = _held_out(5, 0)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
-    model = neighbours.train(draw_labelled(docs, labels, "quality", max_rows=8_000))
+    model = neighbours.train(draw_labelled(docs, labels, "quality", max_rows=6_000))
     return neighbours.score(docs, model, output="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
