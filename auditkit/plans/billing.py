@@ -328,34 +328,43 @@ def feed_lookup(records: DataFrame, feed_clean: DataFrame) -> DataFrame:
     return R.lookup(keyed, feed_clean, "cod_usuario", FEED_CARRY, found_col="mv_encontrado")
 
 
-def audit_records(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame,
-                  tol: Decimal = Decimal("0.01"), key_rows: DataFrame | None = None) -> DataFrame:
-    """The 43-column audit of typed records (any number of uploads).
+def with_reference(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Records times their feed rows, with the base identity of their code and the resolved identity.
 
-    Duplicate counts are taken before the feed join, which may multiply
-    rows. The feed and the base are joined to each other first, so that the
-    records take one join, of which adaptive execution can split a hot code.
+    The feed and the base are joined to each other first, so that the records
+    take one join, of which adaptive execution can split a hot code.
     """
-    df = with_duplicate_counts(records, key_rows=key_rows)
-    fed = feed_clean.where(F.col("cod_usuario").isNotNull()).select("cod_usuario", *FEED_CARRY, F.lit(1).alias("fed"))
     base_cols = ["ben_tipo_id_base", "ben_id_base"]
+    fed = feed_clean.where(F.col("cod_usuario").isNotNull()).select("cod_usuario", *FEED_CARRY, F.lit(1).alias("fed"))
     reference = fed.join(snapshot.select("cod_usuario", *base_cols), "cod_usuario", "full")
-    df = R.lookup(R.with_code_key(df), reference, "cod_usuario", [*FEED_CARRY, *base_cols, "fed"])
-    df = df.withColumn("mv_encontrado", F.coalesce("fed", F.lit(0)))
-    df = df.withColumns({
-        "mv_dias_laborados": F.col("dias_laborados"),
-        "mv_iva_pct": F.col("iva_pct_mv"),
+    df = R.lookup(R.with_code_key(records), reference, "cod_usuario", [*FEED_CARRY, *base_cols, "fed"])
+    return df.withColumns({
+        "mv_encontrado": F.coalesce("fed", F.lit(0)),
         "ben_tipo_id_cross": R.resolve_by_precedence(
             F.col("ben_tipo_id_mv"), F.col("ben_tipo_id_base"), F.col("ben_tipo_id")),
         "ben_id_cross": R.resolve_by_precedence(
             F.col("ben_id_mv"), F.col("ben_id_base"), F.col("ben_id")),
     })
+
+
+def declared_identity_matches() -> Column:
+    """The line's beneficiary document is the resolved one."""
+    return R.identity_matches([(F.col("ben_tipo_id"), F.col("ben_tipo_id_cross")),
+                               (F.col("ben_id"), F.col("ben_id_cross"))])
+
+
+def audit_records(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame,
+                  tol: Decimal = Decimal("0.01"), key_rows: DataFrame | None = None) -> DataFrame:
+    """The 43-column audit of typed records (any number of uploads).
+
+    Duplicate counts are taken before the feed join, which may multiply rows.
+    """
+    df = with_reference(with_duplicate_counts(records, key_rows=key_rows), feed_clean, snapshot)
+    df = df.withColumns({"mv_dias_laborados": F.col("dias_laborados"), "mv_iva_pct": F.col("iva_pct_mv")})
     df = with_recomputed_amounts(df, "mv_iva_pct")
     df = df.withColumns({
         **reconciliation_flags(tol),
-        "aud_mv_ok_doc_ben": R.identity_matches([
-            (F.col("ben_tipo_id"), F.col("ben_tipo_id_cross")),
-            (F.col("ben_id"), F.col("ben_id_cross"))]),
+        "aud_mv_ok_doc_ben": declared_identity_matches(),
         "estado_validacion_manual": V.verdict(audit_rules()),
     })
     return df.select(*AUDIT_COLUMNS)

@@ -25,6 +25,7 @@ from auditkit.plans import billing as B
 
 # Ranges of 8^0 to 8^7 days; the last is longer than half of all years a date can have.
 LEVELS = 8
+WIDTHS = f"array({', '.join(f'{8 ** level}L' for level in range(LEVELS))})"
 
 FLAG_COLUMNS = ["aud_arch_ok_9", "aud_arch_ok_11", "aud_arch_ok_12", "aud_arch_ok_13"]
 
@@ -214,18 +215,8 @@ def approx_discrepancy_quantiles(audit: DataFrame, accuracy: int = 10000) -> Dat
 
 def identity_rows(records: DataFrame, feed_clean: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Records times feed rows, with the resolved identity and its check."""
-    df = B.feed_lookup(records, feed_clean)
-    df = R.lookup(df, snapshot, "cod_usuario", ["ben_tipo_id_base", "ben_id_base"])
-    df = df.withColumns({
-        "iva_pct": F.col("iva_pct_mv"),
-        "ben_tipo_id_cross": R.resolve_by_precedence(
-            F.col("ben_tipo_id_mv"), F.col("ben_tipo_id_base"), F.col("ben_tipo_id")),
-        "ben_id_cross": R.resolve_by_precedence(
-            F.col("ben_id_mv"), F.col("ben_id_base"), F.col("ben_id")),
-    })
-    return df.withColumn("aud_mv_ok_doc_ben", R.identity_matches([
-        (F.col("ben_tipo_id"), F.col("ben_tipo_id_cross")),
-        (F.col("ben_id"), F.col("ben_id_cross"))]))
+    df = B.with_reference(records, feed_clean, snapshot)
+    return df.withColumns({"iva_pct": F.col("iva_pct_mv"), "aud_mv_ok_doc_ben": B.declared_identity_matches()})
 
 
 # ----------------------------------------------------------- lookups
@@ -547,27 +538,20 @@ def dane_code_profile(records: DataFrame) -> DataFrame:
     ).withColumn("valid_code", valid)
 
 
-def covering_ranges(start: Column, end: Column) -> Column:
+def covering_ranges(start: str, end: str) -> Column:
     """The fewest aligned ranges of 1, 8, 64, ... days that make up a period, as (level, cell).
 
-    Days are numbered from 0. A month takes up to 18 ranges and 9,999 years take under 100.
+    Days are numbered from 0. A month takes up to 18 ranges and 9,999 years take
+    under 100. Written as one SQL expression over all levels, which is analysed
+    and compiled far faster than one for each of them.
     """
-    inner = [(F.ceil(start / 8 ** level), F.floor((end + 1) / 8 ** level)) for level in range(LEVELS)]
-
-    def cells(level: int, first: Column, stop: Column) -> Column:
-        found = F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array().cast("array<bigint>"))
-        return F.transform(found, lambda cell: F.struct(F.lit(level).alias("level"), cell.alias("cell")))
-    parts = []
-    for level, (first, stop) in enumerate(inner):
-        if level + 1 == LEVELS:
-            parts.append(cells(level, first, stop))
-            continue
-        # What whole ranges of the next level hold is left to them.
-        above, above_stop = inner[level + 1]
-        held = above < above_stop
-        parts += [cells(level, first, F.when(held, above * 8).otherwise(stop)),
-                  cells(level, F.when(held, above_stop * 8).otherwise(stop), stop)]
-    return F.concat(*parts)
+    first, stop = f"(({start} + w - 1) div w)", f"(({end} + 1) div w)"
+    above, above_stop = f"(({start} + 8 * w - 1) div (8 * w))", f"(({end} + 1) div (8 * w))"
+    # What whole ranges of the next level hold is left to them.
+    held = f"(w < {8 ** (LEVELS - 1)} and {above} < {above_stop})"
+    cells = lambda low, high: f"if({low} < {high}, sequence({low}, {high} - 1), cast(array() as array<bigint>))"
+    parts = [cells(first, f"if({held}, 8 * {above}, {stop})"), cells(f"if({held}, 8 * {above_stop}, {stop})", stop)]
+    return F.expr(f"flatten(transform({WIDTHS}, (w, level) -> transform(concat({', '.join(parts)}), cell -> struct(level, cell))))")
 
 
 def overlapping_adjustment_periods(records: DataFrame) -> DataFrame:
@@ -585,9 +569,9 @@ def overlapping_adjustment_periods(records: DataFrame) -> DataFrame:
     day = lambda date: F.datediff(date, F.lit("0001-01-01").cast("date"))
     base = records.where(K.all_set(keys + ["nov_fec_ini_periodo", "nov_fec_fin_periodo"]) & (s <= e)) \
         .select(*keys, "linea", day(s).alias("s"), day(e).alias("e")).distinct()
-    cover = base.select("*", F.inline(covering_ranges(F.col("s"), F.col("e"))))
-    starts = base.select(*keys, F.col("linea").alias("other"), F.col("s").alias("other_s"), F.col("e").alias("other_e"), F.inline(F.array(*[
-        F.struct(F.lit(level).alias("level"), F.floor(F.col("s") / 8 ** level).alias("cell")) for level in range(LEVELS)])))
+    cover = base.select("*", F.inline(covering_ranges("s", "e")))
+    starts = base.select(*keys, F.col("linea").alias("other"), F.col("s").alias("other_s"), F.col("e").alias("other_e"),
+                         F.expr(f"inline(transform({WIDTHS}, (w, level) -> struct(level, s div w as cell)))"))
     days = F.least("e", "other_e") - F.greatest("s", "other_s") + 1
     return cover.join(starts, [*keys, "level", "cell"]).where("linea <> other") \
         .groupBy("load_id", F.least("linea", "other").alias("linea_a"), F.greatest("linea", "other").alias("linea_b"),
@@ -648,17 +632,18 @@ def load_control_totals(staged: DataFrame, feed_clean: DataFrame) -> DataFrame:
     """Per upload: staged, live, quarantined, header, audited, OK and NO OK
     lines, duplicates and feed misses, all before the feed join.
 
-    Live lines are parsed once; line classes, verdicts and feed misses come
-    out of that single pass and one aggregation per upload.
+    Live lines are parsed twice, once to count duplicates; line classes,
+    verdicts and feed misses come out of one aggregation per upload.
     """
     staged_counts = staged.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("staged_rows"),
         F.sum(F.when(live_status(), 1).otherwise(0)).cast("long").alias("live_rows"))
     audited = F.col("line_class") == "audited"
     lines = B.line_verdicts(B.classified_records(staged), eligible=audited)
-    codes = (feed_clean.where(F.col("cod_usuario").isNotNull())
-             .select(R.code_key(F.col("cod_usuario")).alias(R.JOIN_KEY)).distinct()
-             .withColumn("__fed", F.lit(1)))
+    # Codes are made distinct before they become keys: a join on the distinct
+    # column itself would rely on its partitioning, which can't be split.
+    codes = (feed_clean.where(F.col("cod_usuario").isNotNull()).select("cod_usuario").distinct()
+             .select(R.code_key(F.col("cod_usuario")).alias(R.JOIN_KEY), F.lit(1).alias("__fed")))
     lines = R.with_code_key(lines).join(codes, R.JOIN_KEY, "left")
 
     def n(cond: Column) -> Column:

@@ -49,7 +49,7 @@ def test_quarantine_trend_counts_by_upload_date(spark):
 
 def test_an_open_ended_period_takes_few_rows(spark):
     periods = spark.createDataFrame([(0, 3652058), (5, 5), (7, 8), (100, 130), (1, 3652057)], "s int, e int")
-    for r in periods.select("s", "e", P.covering_ranges(periods.s, periods.e).alias("ranges")).collect():
+    for r in periods.select("s", "e", P.covering_ranges("s", "e").alias("ranges")).collect():
         days = sorted((x.cell * 8 ** x.level, (x.cell + 1) * 8 ** x.level) for x in r.ranges)
         assert len(days) < 100 and days[0][0] == r.s and days[-1][1] == r.e + 1
         assert all(a[1] == b[0] for a, b in zip(days, days[1:]))
