@@ -17,8 +17,10 @@ from auditkit.operators import keys as K
 from auditkit.operators import reconcile as R
 from auditkit.operators.staging import keep_live_rows, scan_load
 from auditkit.plans import billing as B
+from auditkit.plans import identity as I
 from auditkit.plans import payments as M
 from auditkit.plans import reports as P
+from auditkit.plans import uploads as U
 from auditkit.session import job_dir
 from auditkit.sources import (read_affiliate_updates, read_base_age_groups, read_load_fields, read_loads,
                               read_payment_fields)
@@ -487,6 +489,40 @@ def unreadable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.unreadable(read_payment_fields(spark, data_dir))
 
 
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment settles which billed month, oldest first, and what stays open or unused."""
+    staged = _staged(spark, data_dir)
+    return M.allocate(B.all_adjustment_records(staged), staged.unionByName(read_payment_fields(spark, data_dir)))
+
+
+def near_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that repeat an earlier one with few lines changed, and by how much the net amount differs."""
+    return U.near_reuploads(_all_records(spark, data_dir))
+
+
+def billing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days billed never, once or more often for each beneficiary, as stretches."""
+    return U.billing_coverage(_all_records(spark, data_dir))
+
+
+def linked_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders and beneficiaries grouped by whom they are billed with, through any number of steps."""
+    return U.linked_families(_all_records(spark, data_dir))
+
+
+def reference_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User codes whose updates feed contradicts the base, with the billing affected."""
+    staged, loads, feed = _inputs(spark, data_dir)
+    return I.reference_identity_conflicts(B.all_adjustment_records(staged), R.prepare_feed(feed),
+                                          B.beneficiary_base_snapshot(staged, loads, skip_unreadable=True))
+
+
+def pending_base_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit rows that each pending base upload would change if it were accepted."""
+    staged, loads, feed = _inputs(spark, data_dir)
+    return I.pending_base_impact(staged, loads, B.all_adjustment_records(staged), R.prepare_feed(feed))
+
+
 def holder_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beneficiaries billed per holder and month, and those that disagree with the base."""
     staged, loads = _staged(spark, data_dir), read_loads(spark, data_dir)
@@ -525,6 +561,17 @@ def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def published_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit every upload and store the result and the unreadable lines by upload; returns the stored audit."""
+    return S.publish_all_audits(*_inputs(spark, data_dir), _job(spark, "published_audits", data_dir))
+
+
+def validated_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the adjustments that reporting may use, each once; returns the stored table."""
+    staged, loads, _ = _inputs(spark, data_dir)
+    return store.publish(U.validated_adjustments(B.all_adjustment_records(staged), loads), _job(spark, "validated_adjustments", data_dir))
+
+
 def billing_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit staged lines as a stream; returns the delivered audit table."""
     job = _job(spark, "billing_audit_stream", data_dir)
