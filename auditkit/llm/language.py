@@ -135,23 +135,31 @@ def best_path(scores: np.ndarray, text: np.ndarray, penalty: float) -> np.ndarra
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty: float = 8.0, output: str = "language") -> DataFrame:
-    """Add ``output``, a struct of the text's ``name``, its share of letters as ``score``, and ``spans``.
+    """Add ``output``, a struct of the text's ``name``, its share of letters as ``score``, ``known`` and ``spans``.
 
     Spans are the stretches of one language, as (name, start, end) in
-    characters. Null texts and texts without a letter of a learned script are
-    "und", with score 0 and no spans. An existing column of this name is replaced.
+    characters. ``known`` is the share of letters in scripts that a learned
+    language uses; words in other scripts don't count unless the text has no
+    others, when all languages are candidates. Null texts and texts without a
+    letter are "und", with scores of 0 and no spans. An existing column of this
+    name is replaced.
     """
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     span = pa.struct([("name", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def rate(texts: list[str | None]) -> pa.Array:
         trigrams, first, script, of, start, end = _words(texts)
-        known = model.scripts[script].any(1) if model.languages else np.zeros(len(first), bool)
         n = len(texts)
+        allowed = model.scripts[script]
+        known = allowed.any(1) if model.languages else np.zeros(len(first), bool)
+        in_known, in_all = (np.bincount(of, weights=(end - start) * mask, minlength=n) for mask in (known, 1))
+        if model.languages:
+            foreign = in_known[of] == 0
+            allowed, known = allowed | foreign[:, None], known | foreign
         letters = np.zeros((n, len(model.languages) + 1))
         offsets, runs_at, path = np.zeros(n + 1, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
         if known.any():
-            word_scores = np.where(model.scripts[script], np.add.reduceat(model.scores[trigrams], first), -1e4)[known]
+            word_scores = np.where(allowed, np.add.reduceat(model.scores[trigrams], first), -1e4)[known]
             lengths, of, start, end = (end - start)[known], of[known], start[known], end[known]
             path = best_path(word_scores, of, penalty)
             letters = np.bincount(of * letters.shape[1] + path, weights=lengths, minlength=letters.size).reshape(letters.shape)
@@ -165,10 +173,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", penalty:
         best = np.where(sums > 0, letters.argmax(1), len(names) - 1)
         score = letters.max(1) / np.maximum(sums, 1)
         spans = pa.StructArray.from_arrays([pa.array(names[path[runs_at]], pa.string()), pa.array(start, pa.int32()), pa.array(end, pa.int32())], fields=list(span))
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.ListArray.from_arrays(pa.array(offsets), spans)],
-                                          ["name", "score", "spans"])
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(in_known / np.maximum(in_all, 1)),
+                                           pa.ListArray.from_arrays(pa.array(offsets), spans)], ["name", "score", "known", "spans"])
 
-    @F.arrow_udf("name string, score double, spans array<struct<name:string,start:int,end:int>>")
+    @F.arrow_udf("name string, score double, known double, spans array<struct<name:string,start:int,end:int>>")
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = [rate(p.column(0).to_pylist()) for p in pieces_of(pa.RecordBatch.from_arrays([texts], ["t"]), "t", PIECE_CHARS)]

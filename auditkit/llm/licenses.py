@@ -20,13 +20,39 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free"
+       " Software Foundation, either version {2} of the License, or (at your option) any later version.")
+CC = "This work is licensed under a Creative Commons {0} 4.0 International License."
+
 #: Notices as they are commonly written, by licence identifier.
 TEMPLATES = {
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", GNU.format("program", "Affero General Public License", "3")],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance'
         " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met:",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", CC.format("Attribution")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", CC.format("Attribution-NonCommercial")],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", CC.format("Attribution-NonCommercial-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", CC.format("Attribution-NonCommercial-ShareAlike")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", CC.format("Attribution-NoDerivatives")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", CC.format("Attribution-ShareAlike")],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"
+                " which is available at https://www.eclipse.org/legal/epl-2.0/"],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", GNU.format("program", "General Public License", "2")],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", GNU.format("program", "General Public License", "3")],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+            " provided that the above copyright notice and this permission notice appear in all copies."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.", GNU.format("library", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", GNU.format("library", "Lesser General Public License", "3")],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
@@ -34,26 +60,13 @@ TEMPLATES = {
         " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and"
         " to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public"
-        " License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any"
-        " later version.",
-    ],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-        " following conditions are met:",
-    ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
         " distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable"
+             " for any damages arising from the use of this software."],
 }
 
 
@@ -124,7 +137,10 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
 
     Passages are the text's lines, the paragraphs that blank lines part, for
     notices wrapped over lines, and stretches of a template's length anywhere
-    in the text. Of equally good ones the first of these kinds counts. Sorted by licence; empty for null texts and
+    in the text. Of equally good ones the first of these kinds counts. A passage
+    has to hold the numbers, such as versions, that all templates of the licence
+    have. Where the passages of several licences overlap, only the most alike
+    licence is reported. Sorted by licence; empty for null texts and
     texts without a notice. An existing column of this name is replaced.
     """
     templates = TEMPLATES if templates is None else templates
@@ -152,10 +168,19 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     blocks = F.filter(F.split(F.col(text), r"\n[ \t]*\n"), lambda block: block.contains("\n"))
     passages = F.transform(F.filter(F.concat(lines, blocks), lambda p: F.lower(p).rlike(telling)),
                            lambda p: F.struct(p.alias("passage"), bigrams(words_of(p)).alias("pairs")))
-    found = F.array(F.concat(F.flatten(F.transform(passages, lambda p: matches(p["passage"], p["pairs"]))), windows(F.col(text), whole, threshold)))
+    numbers = {name: set.intersection(*[{w for w in words if w.isdigit()} for of, words, _ in whole if of == name]) for name, _ in sets}
+    versions = F.create_map(*[x for name, found in numbers.items() for x in (F.lit(name), F.array(*map(F.lit, sorted(found))).cast("array<string>"))])
+    found = F.array(F.filter(
+        F.concat(F.flatten(F.transform(passages, lambda p: matches(p["passage"], p["pairs"]))), windows(F.col(text), whole, threshold)),
+        lambda x: F.size(F.array_except(versions[x["license"]], words_of(x["passage"]))) == 0))
     # Inside a lambda ``all_found`` is a value; the expression itself would be worked out again for each match.
     best = F.element_at(F.transform(found, lambda all_found: F.filter(all_found, lambda x, i: ~F.exists(
         F.transform(all_found, lambda y, j: (y["license"] == x["license"]) & ((y["score"] > x["score"]) | ((y["score"] == x["score"]) & (j < i)))),
         lambda better: better))), 1)
+    # Passages are stretches of the text, so where they stand shows which of them compete.
+    placed = F.array(F.transform(best, lambda x: F.struct(x.alias("match"), F.instr(F.col(text), x["passage"]).alias("start"))))
+    stop = lambda x: x["start"] + F.length(x["match"]["passage"])
+    alone = F.element_at(F.transform(placed, lambda all_placed: F.filter(all_placed, lambda x: ~F.exists(
+        all_placed, lambda y: (y["match"]["score"] > x["match"]["score"]) & (y["start"] < stop(x)) & (x["start"] < stop(y))))), 1)
     none = F.lit([]).cast(result)
-    return docs.withColumn("licenses", F.when(F.lower(F.col(text)).rlike(telling), F.array_sort(best)).otherwise(none))
+    return docs.withColumn("licenses", F.when(F.lower(F.col(text)).rlike(telling), F.array_sort(F.transform(alone, lambda x: x["match"]))).otherwise(none))

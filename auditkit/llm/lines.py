@@ -1,7 +1,10 @@
 """Removal of lines that repeat, exactly or with one word changed, across a corpus.
 
 In short lines, and those of few words, as in scripts without spaces, a word is
-too much of the line; there one character may differ.
+too much of the line; there one character may differ. Lines whose digits differ
+state different facts, such as amounts or dates, and never count as repeats. Any
+other changed word may change what a line says too, such as a name or a weekday:
+where that matters, only exact repeats should be removed.
 
 The earliest occurrence of a line stays: the one in the document with the
 smallest id, and there the first. Two lines within one word's edit of each
@@ -110,6 +113,11 @@ def deletion_keys(words: Column) -> Column:
     return _bind(words, of)
 
 
+def digits_of(line: Column) -> Column:
+    """Hash of a line's digits, each run on its own."""
+    return F.xxhash64(F.trim(F.regexp_replace(line, r"[^\p{N}]+", " ")))
+
+
 def within_one_word(a: Column, b: Column) -> Column:
     """Whether one text becomes the other by replacing, inserting or deleting one word.
 
@@ -143,8 +151,8 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     """The distinct lines, as (``line_id``, ``first``, ``stays``).
 
     ``line_id`` is a digest of the text and ``first`` the least ``order``
-    values among its occurrences. A line doesn't stay when an earlier one is
-    one edit away, of a word or, by ``in_units``, of a character in lines of at
+    values among its occurrences. A line doesn't stay when an earlier one with
+    the same digits is one edit away, of a word or, by ``in_units``, of a character in lines of at
     least ``near_units`` characters. Each step
     folds equal keys into one row before rows move, so a line that a third of
     all documents have costs no more than others. Tables of up to
@@ -164,7 +172,9 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first").checkpoint()
 
     # The earliest line for each key and role; no pairs are formed within a key.
-    forms = texts.select("first", F.explode(deletion_keys(F.split(units, " "))).alias("f")).select("first", "f.role", "f.key")
+    forms = texts.select("first", digits_of(F.col("line")).alias("digits"),
+                         F.explode(deletion_keys(F.split(units, " "))).alias("f")) \
+        .select("first", "f.role", F.xxhash64("digits", "f.key").alias("key"))
     met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
     earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
     pairs = forms.join(met, "key").select("first", earlier.alias("earlier")).where("earlier < first").distinct()

@@ -44,13 +44,17 @@ class Encoder:
     ``ranks_path`` names a file of base64 tokens and ranks. A text is parted
     before each single space, where the vocabulary never merges; texts with
     runs of spaces, whose parts depend on what follows, are encoded whole.
+    ``special_tokens`` gives ids to strings that are one token wherever they
+    stand; by default there are none, and all text is ordinary.
     """
 
-    def __init__(self, ranks_path: str):
+    def __init__(self, ranks_path: str, special_tokens: dict[str, int] | None = None):
         import tiktoken
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        special = special_tokens or {}
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.encode = lambda text: encoding.encode(text, allowed_special="all") if any(token in text for token in special) else encoding.encode_ordinary(text)
         self.known: dict[str, list[int]] = {}
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
@@ -81,7 +85,7 @@ class Encoder:
 
 
 def tokenize(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text: str = "text", capacity: int = 1024,
-             end_id: int = 2) -> DataFrame:
+             end_id: int = 2, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Pieces of all documents: id, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` and where they were made.
 
     Every text ends with ``end_id``, so null and empty ones are one token long.
@@ -90,7 +94,7 @@ def tokenize(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text:
     the table has to be stored before it is used twice.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks_path)
+        encoder = Encoder(ranks_path, special_tokens)
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in pieces_of(batch, "text", PIECE_CHARS):
@@ -187,13 +191,14 @@ def lay_out(counts: np.ndarray, capacity: int) -> Layout:
     return Layout(first, at, offset, sequence)
 
 
-def pack(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text: str = "text", capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text: str = "text", capacity: int = 1024, end_id: int = 2,
+         special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Pieces of all documents with their ``sequence_id`` and ``offset`` there; see ``tokenize`` for the other columns.
 
     Texts are tokenised once. Repeated rows are packed as often as they come.
     """
     checkpoint_root(docs.sparkSession)
-    pieces = tokenize(docs, ranks_path, id_column, text, capacity, end_id).checkpoint()
+    pieces = tokenize(docs, ranks_path, id_column, text, capacity, end_id, special_tokens).checkpoint()
     per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = np.zeros(capacity + 1, np.int64)
     for row in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect():  # one row for each length

@@ -95,8 +95,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's pieces and their places in sequences of 1024 tokens.
 
     ``tokenizer_dir`` holds the vocabulary file; by default the environment variable TOKENIZER_DIR names it.
+    Its end-of-text marker is one token also where it stands in a text.
     """
-    return packing.pack(_documents(spark, data_dir), os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(_documents(spark, data_dir), ranks, special_tokens={"<|endoftext|>": 50256})
 
 
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
