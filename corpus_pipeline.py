@@ -18,30 +18,40 @@ from auditkit.session import job_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents at least half of which is in one known language; missing language labels are filled in."""
+    """Documents with at least half of their letters in scripts of known languages, mixed or not.
+
+    Missing language labels are filled in. Null texts and texts without a
+    letter go; without any labelled text, no language is known and all go.
+    """
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     found = language.identify(rows, language.train(docs))
-    known = found.where((F.col("language.name") != language.UNKNOWN) & (F.col("language.score") >= 0.5))
+    known = found.where((F.col("language.name") != language.UNKNOWN) & (F.col("language.known") >= 0.5))
     return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "language.name")).alias("doc")).select("doc.*")
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that appear earlier in the corpus."""
+    """Documents without lines that appear earlier in the corpus; null texts stay, and one of rows that repeat."""
     return lines.drop_repeated_lines(docs)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: fingerprints of three-word shingles, linked at three bits or fewer."""
+    """One document of each group of near copies: fingerprints of three-word shingles, linked at three bits or fewer.
+
+    Texts without words, null ones included, are copies of each other.
+    """
     return simhash.keep_one_per_group(docs, shingle_words=3, max_bits=3)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, those of smaller sources up to twice, so that no source dominates."""
+    """All documents, those of smaller sources up to twice, so that no source dominates.
+
+    Null sources form a source of their own, and a row that repeats counts each time.
+    """
     return mixing.mix(docs, max_passes=2.0).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' pieces with their places in sequences of 1024 tokens."""
+    """The documents' pieces with their places in sequences of 1024 tokens; null and empty texts take one token."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
