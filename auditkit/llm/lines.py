@@ -169,11 +169,10 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     by_ends = _sharing(long_lines.select("line_hash", F.explode(F.concat(ends, halves)).alias("key")), max_broadcast_rows)
     texts = long_lines.join(by_ends, "line_hash", "left_semi").groupBy("line_hash", "line").agg(F.min("place").alias("first")).checkpoint()
     by_halves = _sharing(texts.select("line_hash", F.explode(half_keys(units)).alias("key")), max_broadcast_rows)
-    texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first").checkpoint()
+    texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first", digits_of(F.col("line")).alias("digits")).checkpoint()
 
     # The earliest line for each key and role; no pairs are formed within a key.
-    forms = texts.select("first", digits_of(F.col("line")).alias("digits"),
-                         F.explode(deletion_keys(F.split(units, " "))).alias("f")) \
+    forms = texts.select("first", "digits", F.explode(deletion_keys(F.split(units, " "))).alias("f")) \
         .select("first", "f.role", F.xxhash64("digits", "f.key").alias("key"))
     met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
     earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
