@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ TEMPLATES = {
 }
 
 
+#: Names that tell a licence from others with nearly the same notices.
+NAMES = {"affero", "apache", "boost", "eclipse", "lesser", "mozilla"}
+
+
+def marks_of(templates: list[tuple[str, list[str], list[str]]]) -> dict[str, list[str]]:
+    """The numbers and names that all templates of a licence have; a notice without them is of another licence."""
+    found: dict[str, set[str]] = {}
+    for name, words, _ in templates:
+        marks = {w for w in words if w.isdigit() or w in NAMES}
+        found[name] = found.get(name, marks) & marks
+    return {name: sorted(marks) for name, marks in found.items()}
+
+
+def strings(values: list[str]) -> Column:
+    """An array of texts without line feeds, as one expression instead of one for each text."""
+    return F.split(F.lit("\n".join(values)), "\n") if values else F.array().cast("array<string>")
+
+
 def words_of(text: Column) -> Column:
     """A text's words in lower case."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -109,14 +128,21 @@ def windows(text: Column, templates: list[tuple[str, list[str], list[str]]], thr
             if word in telling:
                 anchors.setdefault(word, []).append(F.struct(F.lit(number).alias("template"), F.lit(at).alias("at")))
     places = F.create_map(*[x for word, found in anchors.items() for x in (F.lit(word), F.array(*found))])
-    known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), F.array(*map(F.lit, pairs)).alias("pairs"))
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(len(words)).alias("size"), strings(pairs).alias("pairs"))
                       for name, words, pairs in templates])
 
-    def of(parts: Column) -> Column:
+    # Only templates whose marks the text has at all.
+    marks = marks_of(templates)
+    has = {mark: F.lower(text).contains(mark) for found in marks.values() for mark in found}
+    possible = F.array_compact(F.array(*[F.when(reduce(Column.__and__, [has[m] for m in marks[name]], F.lit(True)), F.lit(number))
+                                         for number, (name, _, _) in enumerate(templates)]))
+
+    def of(given: Column) -> Column:
         # Each part is a word and what parts it from the next.
+        parts = given["parts"]
         word = lambda part: F.lower(F.regexp_extract(part, r"^[\p{L}\p{N}]+", 0))
         begins = F.array_distinct(F.flatten(F.filter(F.transform(parts, lambda part, i: F.transform(
-            F.get(F.map_values(F.map_filter(places, lambda k, _: k == word(part))), F.lit(0)),
+            F.filter(F.try_element_at(places, word(part)), lambda a: F.array_contains(given["possible"], a["template"])),
             lambda a: F.struct(a["template"].alias("template"), F.greatest(i - a["at"], F.lit(0)).alias("begin")))), lambda x: x.isNotNull())))
 
         def compare(b: Column) -> Column:
@@ -128,7 +154,7 @@ def windows(text: Column, templates: list[tuple[str, list[str], list[str]]], thr
                     F.regexp_replace(F.array_join(w, ""), r"[^\p{L}\p{N}]+$", "").alias("passage"))), 1)), 1)
         return F.filter(F.transform(begins, compare), lambda x: x["score"] >= threshold)
     parts = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
-    return F.element_at(F.transform(F.array(parts), of), 1)
+    return F.element_at(F.transform(F.array(F.struct(parts.alias("parts"), possible.alias("possible"))), of), 1)
 
 
 def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list[str]] | None = None,
@@ -138,8 +164,8 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     Passages are the text's lines, the paragraphs that blank lines part, for
     notices wrapped over lines, and stretches of a template's length anywhere
     in the text. Of equally good ones the first of these kinds counts. A passage
-    has to hold the numbers, such as versions, that all templates of the licence
-    have. Where the passages of several licences overlap, only the most alike
+    has to hold the numbers, such as versions, and names that all templates of
+    the licence have. Where the passages of several licences overlap, only the most alike
     licence is reported. Sorted by licence; empty for null texts and
     texts without a notice. An existing column of this name is replaced.
     """
@@ -160,7 +186,7 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     def matches(passage: Column, pairs: Column) -> Column:
         def against(name: str, template: list[str]) -> Column:
             n, m = F.size(pairs), len(template)
-            score = F.lit(2.0) * F.size(F.array_intersect(pairs, F.array(*[F.lit(p) for p in template]))) / (n + m)
+            score = F.lit(2.0) * F.size(F.array_intersect(pairs, strings(template))) / (n + m)
             return F.when((n >= m / ratio) & (n <= m * ratio), F.struct(
                 F.lit(name).alias("license"), score.alias("score"), passage.alias("passage")))
         return F.filter(F.array(*[against(*s) for s in sets]), lambda x: x["score"] >= threshold)
@@ -168,11 +194,10 @@ def find_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     blocks = F.filter(F.split(F.col(text), r"\n[ \t]*\n"), lambda block: block.contains("\n"))
     passages = F.transform(F.filter(F.concat(lines, blocks), lambda p: F.lower(p).rlike(telling)),
                            lambda p: F.struct(p.alias("passage"), bigrams(words_of(p)).alias("pairs")))
-    numbers = {name: set.intersection(*[{w for w in words if w.isdigit()} for of, words, _ in whole if of == name]) for name, _ in sets}
-    versions = F.create_map(*[x for name, found in numbers.items() for x in (F.lit(name), F.array(*map(F.lit, sorted(found))).cast("array<string>"))])
+    marks = F.create_map(*[x for name, found in marks_of(whole).items() for x in (F.lit(name), strings(found))])
     found = F.array(F.filter(
         F.concat(F.flatten(F.transform(passages, lambda p: matches(p["passage"], p["pairs"]))), windows(F.col(text), whole, threshold)),
-        lambda x: F.size(F.array_except(versions[x["license"]], words_of(x["passage"]))) == 0))
+        lambda x: F.size(F.array_except(marks[x["license"]], words_of(x["passage"]))) == 0))
     # Inside a lambda ``all_found`` is a value; the expression itself would be worked out again for each match.
     best = F.element_at(F.transform(found, lambda all_found: F.filter(all_found, lambda x, i: ~F.exists(
         F.transform(all_found, lambda y, j: (y["license"] == x["license"]) & ((y["score"] > x["score"]) | ((y["score"] == x["score"]) & (j < i)))),
