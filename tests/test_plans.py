@@ -25,6 +25,7 @@ BATCH_JOBS = [
     "payload_key_profile", "field_blank_profile", "duplicate_groups", "cross_load_duplicates",
     "holder_month_declared", "verdict_counts_by_period", "dane_code_profile",
     "overlapping_adjustment_periods", "approx_distinct_holders", "approx_top_user_codes",
+    "near_reuploads", "billing_coverage", "reference_identity_conflicts", "pending_base_impact",
 ]
 
 FORBIDDEN = ["PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
