@@ -586,9 +586,7 @@ def billing_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running OK / NO OK counts per upload from a stream of staged lines."""
     job = _job(spark, "verdict_counts_stream", data_dir)
-    q = S.run_audit_stream(spark, data_dir, job, read_loads(spark, data_dir),
-                           read_affiliate_updates(spark, data_dir),
-                           file_glob="load_fields.parquet", outputs=(S.COUNTS,))
+    q = S.run_audit_stream(spark, data_dir, job, file_glob="load_fields.parquet", outputs=(S.COUNTS,))
     q.awaitTermination()
     return S.read_verdict_counts(spark, job)
 
