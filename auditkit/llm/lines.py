@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditkit.llm.rows import row_key
 from auditkit.session import checkpoint_root
 
 #: What a line with a word has.
@@ -194,13 +195,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     A column ``n_chars``, if there is one, is brought up to date.
     """
     # The document travels as one struct, so that no column name of its own can clash.
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text).alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key(id_column, text).alias("row"))
     whole, row_id = F.col("doc").getField(text), F.col("doc").getField(id_column)
-    lines = rows.select(row_id.isNull().alias("no_id"), row_id.alias("id"), "row",
+    lines = rows.select(row_id.isNull().alias("no_id"), row_id.alias("id"), "row.hash",
                         F.posexplode(F.split(whole, "\n")).alias("at", "line")).where(has_word(F.col("line")))
     # A row's kept lines are at most its own lines, so the lists are as bounded as the texts.
-    kept = repeated_lines(lines, ["no_id", "id", "row", "at"]).where("stays") \
-        .groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.at").alias("kept_lines"))
+    kept = repeated_lines(lines, ["no_id", "id", "hash", "at"]).where("stays") \
+        .groupBy(F.struct("first.id", "first.hash").alias("row")).agg(F.collect_list("first.at").alias("kept_lines"))
     found = rows.join(kept, "row", "left").withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))) \
         .withColumn("kept_lines", F.when(F.col("copy") == 1, F.col("kept_lines"))) \
         .withColumn("lines", F.transform(F.split(whole, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at"))))

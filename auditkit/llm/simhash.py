@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditkit.llm.rows import row_key
 from auditkit.operators.graph import connected_components
 from auditkit.session import checkpoint_root
 
@@ -128,9 +129,9 @@ def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "
     All documents without a word form one group. Columns stay as they are.
     """
     # The document travels as one struct, so that no column name of its own can clash.
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(id_column, text).alias("row"))
-    texts = rows.select(F.col("doc").getField(id_column).alias("id"), F.col("doc").getField(text).alias("text"), "row")
-    groups = _rooted_groups(texts, "id", "text", shingle_words, max_bits, ("row",))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))
-    kept = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.row").alias("row"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key(id_column, text).alias("row"))
+    texts = rows.select(F.col("doc").getField(id_column).alias("id"), F.col("doc").getField(text).alias("text"), "row.hash")
+    groups = _rooted_groups(texts, "id", "text", shingle_words, max_bits, ("hash",))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "hash"))
+    kept = groups.groupBy("root").agg(first.alias("first")).select(F.struct("first.id", "first.hash").alias("row"))
     return rows.join(kept, "row").dropDuplicates(["row"]).select("doc.*")
