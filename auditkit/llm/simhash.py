@@ -63,6 +63,8 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", max_bits:
     """Pairs ``(a, b)`` of different fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` holds each fingerprint once. Pairs can come more than once.
+    Both sides are shuffled: each fingerprint becomes dozens of keys here, so a
+    side that looks small enough to broadcast beforehand may fill the driver.
     """
     parts = max(1, (max_bits + 1) // 2)
     if parts > 8:
@@ -90,7 +92,7 @@ def fingerprint_links(prints: DataFrame, column: str = "fingerprint", max_bits:
     indexed = keyed("a", lambda i: F.array(segment(i)))
     looked_up = keyed("b", cleared)
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return indexed.join(looked_up, (indexed.part == looked_up.part) & (indexed.value == looked_up.value)
+    return indexed.hint("merge").join(looked_up, (indexed.part == looked_up.part) & (indexed.value == looked_up.value)
                         & (F.col("a") != F.col("b")) & near).select("a", "b")
 
 

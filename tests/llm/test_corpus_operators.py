@@ -110,6 +110,15 @@ def test_simhash_links_match_all_pairs(spark):
     assert {(min(r.a, r.b), max(r.a, r.b)) for r in links.collect()} == near and near
 
 
+def test_simhash_links_are_never_broadcast(spark):
+    """A fingerprint becomes dozens of keys, so the size before that doesn't tell what the driver would get."""
+    prints = spark.range(1000).selectExpr("xxhash64(id) fingerprint").distinct()
+    links = simhash.fingerprint_links(prints)
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_one_of_each_group_with_missing_and_repeated_ids(spark):
     rng = random.Random(10)
     texts = [sentence(rng, 60) for _ in range(6)]
