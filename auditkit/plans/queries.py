@@ -556,6 +556,11 @@ def _job(spark: SparkSession, name: str, data_dir: str) -> str:
     return job_dir(spark, name, S.source_key(os.path.abspath(data_dir)))
 
 
+def _arriving_lines(data_dir: str) -> str:
+    """The staged lines' table as a stream's source: a pattern, as Spark streams a plain path only if it is a folder."""
+    return os.path.join(data_dir, "{load_fields.parquet}")
+
+
 def _read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     df = store.read_or_empty(spark, path, schema)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -575,9 +580,8 @@ def validated_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 def billing_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit staged lines as a stream; returns the delivered audit table."""
     job = _job(spark, "billing_audit_stream", data_dir)
-    q = S.run_audit_stream(spark, data_dir, job, read_loads(spark, data_dir),
-                           read_affiliate_updates(spark, data_dir),
-                           file_glob="load_fields.parquet")
+    q = S.run_audit_stream(spark, _arriving_lines(data_dir), job, read_loads(spark, data_dir),
+                           read_affiliate_updates(spark, data_dir))
     q.awaitTermination()
     schema = _audit(spark, data_dir).schema
     return _read_partitioned(spark, os.path.join(job, S.AUDIT), schema)
@@ -586,7 +590,7 @@ def billing_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def verdict_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running OK / NO OK counts per upload from a stream of staged lines."""
     job = _job(spark, "verdict_counts_stream", data_dir)
-    q = S.run_audit_stream(spark, data_dir, job, file_glob="load_fields.parquet", outputs=(S.COUNTS,))
+    q = S.run_audit_stream(spark, _arriving_lines(data_dir), job, outputs=(S.COUNTS,))
     q.awaitTermination()
     return S.read_verdict_counts(spark, job)
 
@@ -595,11 +599,9 @@ def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable staged lines appended to a table as they stream in."""
     job = _job(spark, "quarantine_stream", data_dir)
     table = os.path.join(job, "table")
-    q = S.run_quarantine_stream(spark, data_dir, table, os.path.join(job, "checkpoint"),
-                                file_glob="load_fields.parquet")
+    q = S.run_quarantine_stream(spark, _arriving_lines(data_dir), table, os.path.join(job, "checkpoint"))
     q.awaitTermination()
-    return spark.read.parquet(table).select("load_id", "linea", "estado", "reason",
-                                            "field", "valor")
+    return store.read_or_empty(spark, table, B.quarantined_lines(read_load_fields(spark, data_dir)).schema)
 
 
 def billing_audit_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

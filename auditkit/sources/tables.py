@@ -83,7 +83,7 @@ def read_affiliate_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_fields(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Staged lines as a stream of Parquet files arriving in ``folder``.
+    """Staged lines as a stream of Parquet files arriving in ``folder``, a path or pattern.
 
     ``file_glob`` restricts the files taken (for a folder shared with other
     tables); each file is read once, and progress lives in the checkpoint
