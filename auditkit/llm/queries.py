@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditkit.llm import fingerprints, language, licenses, lines, mixing, negatives, neighbours, packing, quality, secrets, simhash, toxicity, whitening
-from auditkit.llm.labelled import draw_labelled
+from auditkit.llm.labelled import all_labelled, draw_labelled
 from auditkit.llm.vectors import fixed_point
 
 
@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", "text")
     held_out = _held_out(4, 2)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
-    model = toxicity.train(draw_labelled(docs, labels, "toxic", max_rows=20_000))
+    model = toxicity.train(all_labelled(docs, labels, "toxic"))
     return toxicity.score(docs, model, output="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -8,6 +8,8 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -99,3 +101,24 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3
         if np.abs(change).max() < 1e-8:
             break
     return weights
+
+
+def fit_logistic_rows(rows: DataFrame, label: str, features: list[str], penalty: float = 1e-3, steps: int = 50) -> np.ndarray:
+    """``fit_logistic`` over a table of any size; each step sums up all its rows in Spark."""
+    x, size = [*map(F.col, features), F.lit(1.0)], len(features) + 1
+    upper = np.triu_indices(size)
+    weights = np.zeros(size)
+    for _ in range(steps):
+        value = sum(c * float(w) for c, w in zip(x, weights))
+        p = 1 / (1 + F.exp(-F.greatest(F.least(value, F.lit(30.0)), F.lit(-30.0))))
+        slopes = [F.avg(c * (F.col("p") - F.col(label))) for c in x]
+        curves = [F.avg(x[i] * x[j] * F.col("p") * (1 - F.col("p"))) for i, j in zip(*upper)]
+        found = np.array(rows.select(label, *features, p.alias("p")).agg(*[c.alias(f"a{i}") for i, c in enumerate(slopes + curves)]).first(), float)
+        curve = np.zeros((size, size))
+        curve[upper] = found[size:]
+        curve = curve + np.triu(curve, 1).T + penalty * np.eye(size)
+        change = np.linalg.solve(curve, found[:size] + penalty * weights)
+        weights -= change
+        if np.abs(change).max() < 1e-8:
+            break
+    return weights

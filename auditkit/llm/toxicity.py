@@ -22,10 +22,12 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditkit.llm.textarrays import code_points, fit_logistic, max_by, mix, pieces_of, run_hashes, runs, sum_by, table_of
+from auditkit.llm.textarrays import code_points, fit_logistic_rows, max_by, mix, pieces_of, run_hashes, runs, sum_by, table_of
+from auditkit.session import checkpoint_root
 
 CONTEXT_LENGTH = 5
 DISCOUNT = 0.75
@@ -156,38 +158,34 @@ def features_of(texts: list[str | None], ratios: Ratios) -> np.ndarray:
     return np.column_stack([*columns, np.log1p(telling), np.sqrt(telling / np.maximum(words, 1))])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", id_column: str = "doc_id",
-          max_calibration_rows: int = 20_000) -> ToxicityModel | None:
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic", id_column: str = "doc_id") -> ToxicityModel | None:
     """Count both models over all labelled rows, and weigh their ratios as they are on texts they don't know.
 
     For the weights, the rows are dealt into two folds by hash of the id, and
-    about ``max_calibration_rows`` of them are measured by models counted from
-    the other fold. Rows with other labels than 0 and 1 don't count. None if
-    either class lacks text in a fold.
+    each is measured by models counted from the other fold. Rows with other
+    labels than 0 and 1 don't count. None if either class lacks text in a fold.
     """
-    draw = F.xxhash64(F.lit("fold"), id_column)
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        text, F.col(label).cast("int").alias("label"), F.pmod(draw, F.lit(2)).cast("int").alias("fold"), F.shiftright(draw, 8).alias("draw"))
+    checkpoint_root(labelled.sparkSession)
+    fold = F.pmod(F.xxhash64(F.lit("fold"), id_column), F.lit(2)).cast("int")
+    rows = labelled.where(F.col(label).isin(0, 1)).select(text, F.col(label).cast("int").alias("label"), fold.alias("fold"))
     counts = count_characters(rows, text, "label", "fold")
     contexts, characters = counts["context"].to_numpy().view(np.uint64), counts["character"].to_numpy()
     n = {(f, k): counts[f"n{f}{k}"].to_numpy() for f in (0, 1) for k in (0, 1)}
     if not all(c.any() for c in n.values()):
         return None
     other = [log_ratios(contexts, characters, n[f, 0], n[f, 1]) for f in (1, 0)]
-    names = ["y", *[f"x{i}" for i in range(len(WINDOWS) + 3)]]
+    names = [f"x{i}" for i in range(len(WINDOWS) + 3)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces_of(batch, text, PIECE_CHARS):
-                texts, folds = piece.column(text).to_pylist(), piece.column("fold").to_numpy()
-                found = np.where(folds[:, None] == 0, *[features_of(texts, ratios) for ratios in other])
-                yield pa.RecordBatch.from_arrays([piece.column("label").cast(pa.float64()), *map(pa.array, found.T)], names)
-    share = min(1.0, max_calibration_rows / max(1, rows.count()))
-    drawn = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000)).select(text, "label", "fold")
-    sample = drawn.mapInArrow(measure, ", ".join(f"{n} double" for n in names)).toPandas().to_numpy()
-    if len(set(sample[:, 0])) < 2:
-        return None
-    return ToxicityModel(log_ratios(contexts, characters, n[0, 0] + n[1, 0], n[0, 1] + n[1, 1]), fit_logistic(sample[:, 1:], sample[:, 0]))
+                for number, ratios in enumerate(other):
+                    part = piece.filter(pc.equal(piece.column("fold"), number))
+                    if part.num_rows:
+                        found = features_of(part.column(text).to_pylist(), ratios)
+                        yield pa.RecordBatch.from_arrays([part.column("label").cast(pa.float64()), *map(pa.array, found.T)], ["y", *names])
+    measured = rows.mapInArrow(measure, ", ".join(f"{n} double" for n in ["y", *names])).checkpoint()
+    return ToxicityModel(log_ratios(contexts, characters, n[0, 0] + n[1, 0], n[0, 1] + n[1, 1]), fit_logistic_rows(measured, "y", names))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, text: str = "text", output: str = "toxicity") -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from auditkit.llm import fingerprints, language, licenses, lines, mixing, packing, quality, secrets, simhash, toxicity
+from auditkit.llm import fingerprints, labelled, language, licenses, lines, mixing, packing, quality, queries, secrets, simhash, textarrays, toxicity
 from auditkit.session import build_session
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string"
@@ -195,6 +195,29 @@ def test_language_and_toxicity_on_held_out_texts(spark):
     assert min(s for i, s in scores.items() if i % 3 == 0) > max(s for i, s in scores.items() if i % 3)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, tmp_path, monkeypatch):
+    """25,000 short texts, of which two thirds have a label; ids repeat in the labels."""
+    docs = spark.range(25_000).selectExpr("id doc_id", "concat('word ', id) text")
+    labels = docs.where("doc_id % 3 > 0").selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic").union(labels).write.parquet(str(tmp_path / "labels.parquet"))
+    learned = []
+    monkeypatch.setattr(toxicity, "train", lambda rows: learned.append(rows))
+    queries.toxicity_scores(spark, str(tmp_path))
+    expected = [i for i in range(25_000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    assert sorted((r.doc_id, r.toxic) for r in learned[0].collect()) == [(i, i % 2) for i in expected]
+    some = labelled.all_labelled(docs, labels, "toxic").select("doc_id").collect()
+    assert sorted(r.doc_id for r in some) == [i for i in range(25_000) if i % 3]
+
+
+def test_logistic_weights_over_a_table(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 2))
+    y = (x[:, 0] + rng.normal(size=500) > 0.5).astype(float)
+    rows = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, y double")
+    assert np.allclose(textarrays.fit_logistic_rows(rows, "y", ["a", "b"]), textarrays.fit_logistic(x, y), atol=1e-8)
+
+
 def test_toxicity_tells_all_characters_and_contexts_apart(spark):
     """Letters beyond a-z, six code points apart, and more contexts than 65,536."""
     texts = [("\u0431" * 3, 1), ("\u0437" * 3, 0)] * 2
