@@ -172,9 +172,12 @@ def repeated_lines(lines: DataFrame, order: list[str], line: str = "line", near_
     by_halves = _sharing(texts.select("line_hash", F.explode(half_keys(units)).alias("key")), max_broadcast_rows)
     texts = texts.join(by_halves, "line_hash", "left_semi").select("line", "first", digits_of(F.col("line")).alias("digits")).checkpoint()
 
-    # The earliest line for each key and role; no pairs are formed within a key.
     forms = texts.select("first", "digits", F.explode(deletion_keys(F.split(units, " "))).alias("f")) \
         .select("first", "f.role", F.xxhash64("digits", "f.key").alias("key"))
+    # Most forms meet no other. Counting bare keys tells them apart before places, which are wider, move.
+    shared = _small_side(forms.groupBy("key").count().where("count > 1").select("key"), max_broadcast_rows)
+    forms = forms.join(shared, "key", "left_semi").checkpoint()
+    # The earliest line for each key and role; no pairs are formed within a key.
     met = forms.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("first"))).alias(f"e{role}") for role in range(3)])
     earlier = F.when(F.col("role") == 0, F.col("e0")).when(F.col("role") == 1, F.col("e2")).otherwise(F.col("e1"))
     pairs = forms.join(met, "key").select("first", earlier.alias("earlier")).where("earlier < first").distinct()
@@ -200,8 +203,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     lines = rows.select(row_id.isNull().alias("no_id"), row_id.alias("id"), "row.hash",
                         F.posexplode(F.split(whole, "\n")).alias("at", "line")).where(has_word(F.col("line")))
     # A row's kept lines are at most its own lines, so the lists are as bounded as the texts.
+    # The hash is never null. Saying so gives both sides' keys one type; otherwise the join casts
+    # them, and the window after it has to shuffle all texts again.
     kept = repeated_lines(lines, ["no_id", "id", "hash", "at"]).where("stays") \
-        .groupBy(F.struct("first.id", "first.hash").alias("row")).agg(F.collect_list("first.at").alias("kept_lines"))
+        .groupBy(F.struct("first.id", F.coalesce("first.hash", F.lit(0).cast("long")).alias("hash")).alias("row")) \
+        .agg(F.collect_list("first.at").alias("kept_lines"))
     found = rows.join(kept, "row", "left").withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))) \
         .withColumn("kept_lines", F.when(F.col("copy") == 1, F.col("kept_lines"))) \
         .withColumn("lines", F.transform(F.split(whole, "\n"), lambda line, at: F.struct(line.alias("line"), at.alias("at"))))

@@ -163,6 +163,15 @@ def test_short_lines_and_lines_without_spaces_repeat_too(spark):
     assert found == {0: texts[0], 1: "--\nsecond to none", 2: han, 4: texts[4], 6: texts[6]}
 
 
+def test_line_dedup_shuffles_texts_once(spark):
+    """Joining the kept lines and telling repeated rows apart share one shuffle of the documents."""
+    rng = random.Random(11)
+    docs = table(spark, [(i, sentence(rng, 14), "a") for i in range(20)])
+    plan = lines.drop_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    above_join = plan[plan.index("Window"):plan.index("SortMergeJoin")]
+    assert "Exchange" not in above_join, above_join
+
+
 def test_lines_within_one_word(spark):
     """All pairs of short lines over three words, against trying every edit."""
     texts = [" ".join(w) for n in (1, 2, 3, 4) for w in itertools.product("ab", repeat=n)] + ["a a", "", "b c a"]
